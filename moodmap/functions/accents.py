@@ -13,7 +13,7 @@ database and expressed with ``translate`` and ``regexp_replace``:
   that rule is applied block by block, again only in rows that hold Hangul;
 * finally every Mn character is deleted, using a character class generated
   from the same database, so the result does not depend on the JVM's Unicode
-  version.
+  version (a quick category test in front keeps that class cheap).
 
 All tables are generated from ``unicodedata``, never written by hand.
 """
@@ -65,7 +65,12 @@ def decomposition_tables() -> tuple[str, str, tuple[tuple[str, str], ...], str]:
 
 
 def _char_class(code_points: list[int]) -> str:
-    """A Java regex character class of the given code points, as ranges."""
+    """A Java regex class of the given marks, as ranges behind a cheap category test.
+
+    Testing a character against hundreds of ranges is slow, so the class is
+    intersected with ``[\\p{Mn}\\p{Cn}]``: only characters the JVM sees as
+    marks, or as unassigned in its older Unicode tables, reach the ranges.
+    """
     parts, start, prev = [], None, None
     for cp in code_points + [-2]:
         if start is None:
@@ -76,7 +81,7 @@ def _char_class(code_points: list[int]) -> str:
             parts.append(f"\\x{{{start:X}}}" if start == prev
                          else f"\\x{{{start:X}}}-\\x{{{prev:X}}}")
             start = prev = cp
-    return "[" + "".join(parts) + "]"
+    return "[[\\p{Mn}\\p{Cn}]&&[" + "".join(parts) + "]]"
 
 
 def _hangul_decompose(c: Column) -> Column:
@@ -103,15 +108,33 @@ def _hangul_decompose(c: Column) -> Column:
     return F.translate(c, trailing_src, trailing_dst)
 
 
-def strip_accents(c: Column) -> Column:
-    """NFD, then delete nonspacing marks; letters without a decomposition stay."""
+def accent_steps() -> list:
+    """The accent removal as successive column rewrites (see :func:`apply_steps`)."""
     src, dst, multi, marks = decomposition_tables()
-    out = F.translate(c, src, dst)
     multi_class = "[" + "".join(ch for ch, _ in multi) + "]"
-    replaced = out
-    for ch, rep in multi:
-        replaced = F.replace(replaced, F.lit(ch), F.lit(rep))
-    out = F.when(out.rlike(multi_class), replaced).otherwise(out)
     hangul = f"[\\x{{{HANGUL_FIRST:X}}}-\\x{{{HANGUL_LAST:X}}}]"
-    out = F.when(out.rlike(hangul), _hangul_decompose(out)).otherwise(out)
-    return F.regexp_replace(out, marks, "")
+
+    def multi_chars(c: Column) -> Column:
+        replaced = c
+        for ch, rep in multi:
+            replaced = F.replace(replaced, F.lit(ch), F.lit(rep))
+        return F.when(c.rlike(multi_class), replaced).otherwise(c)
+
+    return [
+        lambda c: F.translate(c, src, dst),
+        multi_chars,
+        lambda c: F.when(c.rlike(hangul), _hangul_decompose(c)).otherwise(c),
+        lambda c: F.regexp_replace(c, marks, ""),
+    ]
+
+
+def strip_accents(c: Column) -> Column:
+    """NFD, then delete nonspacing marks, as one expression.
+
+    Inside one expression the guarded steps refer to their input several
+    times; prefer :func:`moodmap.functions.text.apply_steps` with
+    :func:`accent_steps` on a DataFrame, which evaluates each step once.
+    """
+    for step in accent_steps():
+        c = step(c)
+    return c

@@ -18,10 +18,10 @@ characters Python's ``str.split()`` splits on.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodmap.functions.accents import strip_accents
+from moodmap.functions.accents import accent_steps
 
 # Runs of white space: Unicode White_Space plus the four information separators.
 WHITESPACE = r"(?U)[\s\x{1C}-\x{1F}]+"
@@ -100,10 +100,26 @@ def min_length_gate(c: Column) -> Column:
     return F.when(F.length(c) > MIN_LENGTH, F.replace(c, F.lit("  "), F.lit(" "))).otherwise(F.lit(""))
 
 
+def cleaning_steps(stops: list[str]) -> list:
+    """The five cleaning rules, in order, as successive column rewrites."""
+    return ([strip_mentions_hashtags] + accent_steps() + [remove_urls]
+            + [lambda c: filter_tokens(c, stops), min_length_gate])
+
+
+def apply_steps(df: DataFrame, column: str, steps: list) -> DataFrame:
+    """Rewrite ``column`` with each step in turn, one projection per step.
+
+    Several steps refer to their input more than once (a guard and its two
+    branches).  Separate projections let Catalyst keep each intermediate value
+    instead of inlining, and so recomputing, the earlier steps.
+    """
+    for step in steps:
+        df = df.withColumn(column, step(F.col(column)))
+    return df
+
+
 def clean_caption(c: Column, stops: list[str]) -> Column:
-    """All five steps; '' means the caption has nothing left worth keeping."""
-    step = strip_mentions_hashtags(c)
-    step = strip_accents(step)
-    step = remove_urls(step)
-    step = filter_tokens(step, stops)
-    return min_length_gate(step)
+    """All five steps as one expression (for small inputs and literals)."""
+    for step in cleaning_steps(stops):
+        c = step(c)
+    return c

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodmap.functions.text import clean_caption
+from moodmap.functions.text import apply_steps, cleaning_steps
 
 # A stop list is a short, hand-made list; it travels inside the plan as a
 # literal set, so its size is checked before use.
@@ -26,9 +26,10 @@ def clean_posts(posts: DataFrame, stops: list[str], text: str = "text") -> DataF
 
     The empty captions are removed by a generator over a one-element array
     instead of a ``where``: Catalyst would push a ``where`` below the
-    projection and evaluate the whole cleaning chain once more inside the
+    projections and evaluate the whole cleaning chain once more inside the
     filter.  Posts with a null caption are dropped as well.
     """
-    cleaned = clean_caption(F.col(text), stops)
-    kept = F.explode(F.filter(F.array(cleaned), lambda x: x != F.lit("")))
-    return posts.select(*[kept.alias(c) if c == text else F.col(c) for c in posts.columns])
+    columns = posts.columns
+    cleaned = apply_steps(posts, text, cleaning_steps(stops))
+    kept = F.explode(F.filter(F.array(F.col(text)), lambda x: x != F.lit("")))
+    return cleaned.select(*[kept.alias(c) if c == text else F.col(c) for c in columns])

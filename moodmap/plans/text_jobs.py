@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmap.functions import text as tx
-from moodmap.functions.accents import strip_accents as strip_accents_expr
+from moodmap.functions.accents import accent_steps
 from moodmap.plans import inputs
 
 
@@ -26,7 +26,9 @@ def strip_mentions_hashtags(spark: SparkSession, folder: str) -> DataFrame:
 
 def strip_accents(spark: SparkSession, folder: str) -> DataFrame:
     """Canonical decomposition with nonspacing marks deleted."""
-    return _each_caption(spark, folder, strip_accents_expr(F.col("text")))
+    captions = inputs.posts(spark, folder).where(F.col("text").isNotNull()) \
+        .select("post_id", "harvested_at", "text")
+    return tx.apply_steps(captions, "text", accent_steps())
 
 
 def remove_urls(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,6 +51,20 @@ def read_raw_posts(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
     return reader.format(fmt).load(path)
 
 
+def balanced(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than the cluster has cores over all cores.
+
+    A dump stored as one large row group is read by a single task, which then
+    runs all the per-row work (caption cleaning, n-grams) alone.  Such an input
+    is redistributed round-robin; a dump with enough splits (any large one) is
+    left as it is, with no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def source_field(name: str) -> Column:
     return F.col("_source").getField(name)
 

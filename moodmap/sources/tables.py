@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from moodmap.sources.posts import read_raw_posts
+from moodmap.sources.posts import balanced, read_raw_posts
 
 REGISTER_FIELDS = ["hist_no", "district_no", "canton", "commune_id", "commune_name"]
 
@@ -29,7 +29,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def raw_posts(spark: SparkSession, folder: str) -> DataFrame:
-    return read_raw_posts(spark, table_path(folder, "harvested_posts"))
+    return balanced(read_raw_posts(spark, table_path(folder, "harvested_posts")))
 
 
 def register(spark: SparkSession, folder: str) -> DataFrame:
