@@ -1,8 +1,7 @@
 """Hashed term-count vectors, the fixed-size alternative to an exact vocabulary.
 
-``hashed_term_counts`` maps every token to ``pmod(murmur3(token), size)``,
-the bucket Spark ML's ``HashingTF`` uses, and counts tokens per bucket with
-array functions, so no per-row Python runs.  ``hashed_sentiment_pipeline``
+``hashed_term_counts`` counts each row's tokens per hash bucket with Spark
+ML's ``HashingTF`` (murmur3 of the token modulo the vector size).  ``hashed_sentiment_pipeline``
 is the Spark ML pipeline (tokenizer, hashing, IDF, naive Bayes) for callers
 who prefer a bounded model: its size is fixed by ``size`` however large the
 vocabulary grows, and scoring with it is a narrow map with no shuffle.
@@ -11,20 +10,16 @@ vocabulary grows, and scoring with it is a narrow map with no shuffle.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from moodmap.operators.sentiment import term_counts
 
 NUM_FEATURES = 1 << 18
 
 
-def hashed_term_counts(df: DataFrame, words: str = "words", size: int = NUM_FEATURES) -> DataFrame:
-    """Add ``size``, ``indices`` (sorted buckets) and ``counts`` of each row's tokens."""
-    buckets = F.transform(F.col(words), lambda w: F.pmod(F.hash(w), F.lit(size)))
-    counted = term_counts(buckets)
-    return df.withColumn("size", F.lit(size)) \
-        .withColumn("indices", F.transform(counted, lambda e: e["term"].cast("int"))) \
-        .withColumn("counts", F.transform(counted, lambda e: e["tf"].cast("double")))
+def hashed_term_counts(df: DataFrame, words: str = "words", size: int = NUM_FEATURES,
+                       output: str = "features") -> DataFrame:
+    """Add ``output``: each row's token counts as a sparse vector of ``size`` buckets."""
+    from pyspark.ml.feature import HashingTF
+
+    return HashingTF(inputCol=words, outputCol=output, numFeatures=size).transform(df)
 
 
 def hashed_sentiment_pipeline(text: str = "text", label: str = "label", size: int = NUM_FEATURES):

@@ -48,23 +48,6 @@ def tokenize(c: Column) -> Column:
         .otherwise(F.split(trimmed, " "))
 
 
-def term_counts(words: Column) -> Column:
-    """``array<struct<term, tf>>``: each distinct token with its count, sorted by term.
-
-    The tokens are sorted, and each run of equal tokens becomes one entry
-    whose count is the run length: linear after the sort, whatever the
-    caption's length.
-    """
-    s = F.array_sort(words)
-    n = F.size(s)
-    starts = F.filter(F.sequence(F.lit(0), n - 1),
-                      lambda i: (i == 0) | (F.get(s, i) != F.get(s, i - 1)))
-    starts = F.when(n > 0, starts).otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda p, k: F.struct(
-        F.get(s, p).alias("term"),
-        (F.coalesce(F.get(starts, k + 1), n) - p).cast("bigint").alias("tf")))
-
-
 def _theta(label: float) -> str:
     return f"theta_{int(label)}"
 
@@ -92,14 +75,24 @@ class SentimentModel:
 
 
 def document_terms(docs: DataFrame, words: str = "words", *keep: str) -> DataFrame:
-    """One row per document and distinct term: ``*keep, term, tf``."""
-    return (docs.select(*keep, F.explode(term_counts(F.col(words))).alias("t"))
-            .select(*keep, "t.term", "t.tf"))
+    """One row per document and distinct term: ``*keep, term, tf``.
+
+    Counts each distinct token of a document against the document's tokens;
+    used to list a document's weights, not on the fitting or scoring path.
+    """
+    distinct = docs.select(*keep, words, F.explode(F.array_distinct(F.col(words))).alias("term"))
+    tf = F.size(F.filter(F.col(words), lambda w: w == F.col("term"))).cast("bigint")
+    return distinct.select(*keep, "term", tf.alias("tf"))
 
 
 def fit_sentiment(train: DataFrame, label: str = "label", words: str = "words",
                   smoothing: float = SMOOTHING) -> SentimentModel:
-    """Fit the model on rows with a ``label`` and tokenised ``words``."""
+    """Fit the model on rows with a ``label`` and tokenised ``words``.
+
+    Two aggregations keyed by term, both combined map-side: token occurrences
+    per class (the sum of ``tf`` over a class's documents) and document
+    frequency (each document's distinct tokens).  They are joined on term.
+    """
     train = train.select(F.col(label).alias("label"), F.col(words).alias("words")) \
         .where(F.col("label").isNotNull())
     class_sizes = {r["label"]: r["n"] for r in
@@ -110,11 +103,12 @@ def fit_sentiment(train: DataFrame, label: str = "label", words: str = "words",
     present = sorted(class_sizes)
     n_classes = len(present)
 
-    per_term = (document_terms(train, "words", "label")
-                .groupBy("term")
-                .agg(F.count(F.lit(1)).alias("df"),
-                     *[F.sum(F.when(F.col("label") == c, F.col("tf")).otherwise(0))
-                       .alias(f"n_{int(c)}") for c in LABELS]))
+    occurrences = (train.select("label", F.explode("words").alias("term"))
+                   .groupBy("term")
+                   .agg(*[F.count_if(F.col("label") == c).alias(f"n_{int(c)}") for c in LABELS]))
+    doc_freq = (train.select(F.explode(F.array_distinct("words")).alias("term"))
+                .groupBy("term").agg(F.count(F.lit(1)).alias("df")))
+    per_term = occurrences.join(doc_freq, "term")
     idf = F.ln(F.lit(float(n_docs + 1)) / (F.col("df") + 1))
     weighted = per_term.select(
         "term", idf.alias("idf"),
@@ -146,10 +140,11 @@ def _model_side(model: SentimentModel) -> DataFrame:
 def score_texts(model: SentimentModel, texts: DataFrame, text: str = "text") -> DataFrame:
     """``text, prediction`` for each distinct non-null text of ``texts``."""
     distinct = texts.select(text).where(F.col(text).isNotNull()).distinct()
-    terms = document_terms(distinct.withColumn("words", tokenize(F.col(text))), "words", text)
-    sums = (terms.join(_model_side(model), "term")
+    # One row per token occurrence: summing over them sums tf * idf * theta.
+    tokens = distinct.select(text, F.explode(tokenize(F.col(text))).alias("term"))
+    sums = (tokens.join(_model_side(model), "term")
             .groupBy(text)
-            .agg(*[F.sum(F.col("tf") * F.col("idf") * F.col(_theta(c))).alias(f"s_{int(c)}")
+            .agg(*[F.sum(F.col("idf") * F.col(_theta(c))).alias(f"s_{int(c)}")
                    for c in model.labels]))
     scores = {c: F.lit(model.log_priors[c]) + F.coalesce(F.col(f"s_{int(c)}"), F.lit(0.0))
               for c in model.labels}
