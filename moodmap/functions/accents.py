@@ -84,6 +84,13 @@ def _char_class(code_points: list[int]) -> str:
     return "[[\\p{Mn}\\p{Cn}]&&[" + "".join(parts) + "]]"
 
 
+def _guarded_class(code_points: list[int]) -> str:
+    """A class of the given characters behind a test that skips everything below them."""
+    ranges = _char_class(sorted(code_points))
+    ranges = ranges[ranges.index("&&") + 2:-1]
+    return f"[[^\\x00-\\x{{{min(code_points) - 1:X}}}]&&{ranges}]"
+
+
 def _hangul_decompose(c: Column) -> Column:
     """Split every Hangul syllable into its jamo (leading, vowel, optional trailing)."""
     for lead in range(19):
@@ -111,7 +118,7 @@ def _hangul_decompose(c: Column) -> Column:
 def accent_steps() -> list:
     """The accent removal as successive column rewrites (see :func:`apply_steps`)."""
     src, dst, multi, marks = decomposition_tables()
-    multi_class = "[" + "".join(ch for ch, _ in multi) + "]"
+    multi_class = _guarded_class([ord(ch) for ch, _ in multi])
     hangul = f"[\\x{{{HANGUL_FIRST:X}}}-\\x{{{HANGUL_LAST:X}}}]"
 
     def multi_chars(c: Column) -> Column:

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DETECTED_LANGS = ("de", "en", "es", "fr", "it")
@@ -26,12 +26,19 @@ NUM_FEATURES = 1 << 18
 UNDETECTED = "NA"
 
 
-def char_ngrams(c: Column, n: int = NGRAM) -> Column:
-    """All character n-grams of the space-padded, lower-cased text."""
-    s = F.concat(F.lit(" "), F.lower(c), F.lit(" "))
+def with_char_ngrams(df: DataFrame, text: str, output: str, n: int = NGRAM) -> DataFrame:
+    """Add ``output``: all character n-grams of the space-padded, lower-cased text.
+
+    The padded text is its own column first, so the lambda that cuts the
+    n-grams reads a column value instead of recomputing the padding for every
+    position.
+    """
+    padded = df.withColumn("_padded", F.concat(F.lit(" "), F.lower(F.col(text)), F.lit(" ")))
+    s = F.col("_padded")
     count = F.length(s) - n + 1
     grams = F.transform(F.sequence(F.lit(1), count), lambda i: F.substring(s, i, n))
-    return F.when(count > 0, grams).otherwise(F.array().cast("array<string>"))
+    return padded.withColumn(output, F.when(count > 0, grams).otherwise(
+        F.array().cast("array<string>"))).drop("_padded")
 
 
 @dataclass
@@ -43,8 +50,7 @@ class LanguageDetector:
     def detect(self, df: DataFrame, text: str = "text", output: str = "detected") -> DataFrame:
         from pyspark.ml.functions import vector_to_array
 
-        features = df.withColumn("_grams", char_ngrams(F.col(text)))
-        scored = self.model.transform(features)
+        scored = self.model.transform(with_char_ngrams(df, text, "_grams"))
         codes = F.array(*[F.lit(x) for x in self.languages])
         best = F.array_max(vector_to_array("probability"))
         detected = F.when(best >= self.threshold,
@@ -61,9 +67,9 @@ def fit_language_detector(df: DataFrame, text: str = "text", lang: str = "lang",
     from pyspark.ml.classification import NaiveBayes
     from pyspark.ml.feature import HashingTF
 
-    train = (df.where(F.col(lang).isin(*languages) & F.col(text).isNotNull()
-                      & (F.length(text) > 0))
-             .select(F.col(lang).alias("_lang"), char_ngrams(F.col(text)).alias("_grams")))
+    train = with_char_ngrams(
+        df.where(F.col(lang).isin(*languages) & F.col(text).isNotNull() & (F.length(text) > 0))
+        .select(F.col(lang).alias("_lang"), F.col(text).alias("_text")), "_text", "_grams")
     present = sorted(r[0] for r in train.select("_lang").distinct().collect())
     if not present:
         raise ValueError("no captions with a declared language to learn from")
