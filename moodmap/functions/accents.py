@@ -50,9 +50,13 @@ def decomposition_tables() -> tuple[str, str, tuple[tuple[str, str], ...], str]:
         if _skip(cp):
             continue
         ch = chr(cp)
-        if unicodedata.category(ch) == "Mn":
+        category = unicodedata.category(ch)
+        if category == "Mn":
             marks.append(cp)
             continue
+        mapping = unicodedata.decomposition(ch)
+        if category == "Cn" or not mapping or mapping.startswith("<"):
+            continue  # no canonical decomposition: NFD leaves it as it is
         stripped = _strip(ch)
         if stripped == ch:
             continue
