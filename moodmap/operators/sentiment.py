@@ -137,15 +137,20 @@ def _model_side(model: SentimentModel) -> DataFrame:
     return F.broadcast(model.terms) if model.vocabulary <= BROADCAST_TERMS else model.terms
 
 
-def score_texts(model: SentimentModel, texts: DataFrame, text: str = "text") -> DataFrame:
-    """``text, prediction`` for each distinct non-null text of ``texts``."""
+def text_scores(model: SentimentModel, texts: DataFrame, text: str = "text") -> DataFrame:
+    """``text, s_<label>...``: the summed ``tf * idf * log_theta`` of each distinct
+    text holding at least one training term."""
     distinct = texts.select(text).where(F.col(text).isNotNull()).distinct()
     # One row per token occurrence: summing over them sums tf * idf * theta.
     tokens = distinct.select(text, F.explode(tokenize(F.col(text))).alias("term"))
-    sums = (tokens.join(_model_side(model), "term")
+    return (tokens.join(_model_side(model), "term")
             .groupBy(text)
             .agg(*[F.sum(F.col("idf") * F.col(_theta(c))).alias(f"s_{int(c)}")
                    for c in model.labels]))
+
+
+def best_label(model: SentimentModel) -> Column:
+    """The label maximising prior plus summed scores; ties go to the lower label."""
     scores = {c: F.lit(model.log_priors[c]) + F.coalesce(F.col(f"s_{int(c)}"), F.lit(0.0))
               for c in model.labels}
     best = F.greatest(*scores.values()) if len(scores) > 1 else list(scores.values())[0]
@@ -153,16 +158,18 @@ def score_texts(model: SentimentModel, texts: DataFrame, text: str = "text") ->
     for c in model.labels:
         cond = scores[c] >= best
         choice = F.when(cond, F.lit(c)) if choice is None else choice.when(cond, F.lit(c))
-    return (distinct.join(sums, text, "left")
-            .select(text, choice.cast("double").alias("prediction")))
+    return choice.cast("double")
 
 
 def predict(model: SentimentModel, posts: DataFrame, text: str = "text",
             output: str = "prediction") -> DataFrame:
-    """Add the predicted label of each row's ``text`` as ``output``.
+    """Add the predicted label of each row's ``text`` as ``output`` (null for null text).
 
     Predictions depend only on the text, so each distinct text is scored once
-    and joined back.
+    and joined back; a text with no training term gets the label of the
+    largest prior.
     """
-    scored = score_texts(model, posts, text).withColumnRenamed("prediction", output)
-    return posts.join(scored, text, "left").select(*posts.columns, output)
+    sums = text_scores(model, posts, text)
+    joined = posts.join(sums, text, "left")
+    label = F.when(F.col(text).isNotNull(), best_label(model))
+    return joined.select(*posts.columns, label.alias(output))
