@@ -24,6 +24,7 @@ def test_keyed_merge_newest_wins_and_is_idempotent(spark):
 
 
 def test_quarantine_reasons(spark):
+    # Made-up rows with a missing caption, bad sentiment spellings and bad dates.
     rows = [
         (1, dt.datetime(2016, 1, 1), None, "positive", "en", None, "15/4/2016"),
         (2, dt.datetime(2016, 1, 1), "fine", "POSITIVE", "en", None, "2016-04-15"),
