@@ -60,14 +60,13 @@ def read_register_tsv(spark: SparkSession, path: str) -> DataFrame:
     """Read a headerless, tab-separated register file.
 
     Line order decides ties between equal names, and Spark tables have no
-    order, so the zero-based line number is kept as ``line_no``.  The file is
-    read as one split so that row order is file order; a register has a few
-    thousand lines, so one task is enough.
+    order, so the zero-based line number is kept as ``line_no``.  The splits
+    are coalesced into one partition in split order, so row order is file
+    order; a register has a few thousand lines, so one task is enough.
     """
     schema = T.StructType([T.StructField(n, T.StringType()) for n in REGISTER_FIELDS])
     df = (spark.read.schema(schema)
           .option("sep", "\t").option("header", "false")
-          .option("maxPartitionBytes", str(1 << 30))
           .csv(path))
     return (df.coalesce(1)
             .withColumn("line_no", F.monotonically_increasing_id())

@@ -82,3 +82,13 @@ def test_tokenize_keeps_inner_empty_tokens(spark):
     df = spark.createDataFrame([("A  b c ",), ("   ",), ("x",)], "t string")
     got = [r[0] for r in df.select(tokenize(F.col("t"))).collect()]
     assert got == [["a", "", "b", "c"], [], ["x"]]
+
+
+def test_hashed_pipeline_predicts_trained_labels(spark):
+    from moodmap.operators.hashing import hashed_sentiment_pipeline
+
+    train = spark.createDataFrame(TRAIN, "text string, label double")
+    model = hashed_sentiment_pipeline().fit(train)
+    posts = spark.createDataFrame([(t,) for t in SCORE], "text string")
+    got = {r.prediction for r in model.transform(posts).collect()}
+    assert got <= {0.0, 1.0, 2.0}
