@@ -10,10 +10,22 @@ from moodmap.operators.hashing import hashed_term_counts
 from moodmap.operators.sentiment import document_terms, fit_sentiment, predict, tokenize
 from moodmap.plans import inputs
 from moodmap.plans.stages import training_rows
+from moodmap.session import shared_dir
+
+
+def _clean(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean posts, written once to the shared folder.
+
+    Several model jobs read the clean posts more than once (a fit makes a few
+    passes, cross-validation fits three models); checkpointing cuts the
+    lineage so captions are cleaned once, not on every pass.
+    """
+    shared_dir(spark)
+    return inputs.clean(spark, folder).checkpoint()
 
 
 def _training(spark: SparkSession, folder: str) -> DataFrame:
-    return training_rows(inputs.clean(spark, folder))
+    return training_rows(_clean(spark, folder))
 
 
 def tokenize_captions(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,7 +57,7 @@ def train_sentiment(spark: SparkSession, folder: str) -> DataFrame:
 
 def predict_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted label of every eligible unlabelled clean post."""
-    clean = inputs.clean(spark, folder)
+    clean = _clean(spark, folder)
     model = fit_sentiment(training_rows(clean))
     scored = predict(model, clean.where(selection.is_scoring()), output="label")
     return scored.select("post_id", "harvested_at", "label")
