@@ -47,10 +47,14 @@ class LanguageDetector:
     languages: list          # language of each class position
     threshold: float
 
-    def detect(self, df: DataFrame, text: str = "text", output: str = "detected") -> DataFrame:
+    def detect(self, df: DataFrame, text: str = "text", output: str = "detected",
+               grams: str | None = None) -> DataFrame:
+        """Add ``output``; ``grams`` names a column of precomputed n-grams, if any."""
         from pyspark.ml.functions import vector_to_array
 
-        scored = self.model.transform(with_char_ngrams(df, text, "_grams"))
+        with_grams = (df.withColumn("_grams", F.col(grams)) if grams
+                      else with_char_ngrams(df, text, "_grams"))
+        scored = self.model.transform(with_grams)
         codes = F.array(*[F.lit(x) for x in self.languages])
         best = F.array_max(vector_to_array("probability"))
         detected = F.when(best >= self.threshold,
@@ -61,15 +65,23 @@ class LanguageDetector:
 
 def fit_language_detector(df: DataFrame, text: str = "text", lang: str = "lang",
                           languages=DETECTED_LANGS, threshold: float = THRESHOLD,
-                          num_features: int = NUM_FEATURES) -> LanguageDetector:
-    """Fit on rows whose declared ``lang`` is one of ``languages``."""
+                          num_features: int = NUM_FEATURES,
+                          grams: str | None = None) -> LanguageDetector:
+    """Fit on rows whose declared ``lang`` is one of ``languages``.
+
+    ``grams`` names a column of precomputed n-grams (see :func:`with_char_ngrams`).
+    """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import NaiveBayes
     from pyspark.ml.feature import HashingTF
 
-    train = with_char_ngrams(
-        df.where(F.col(lang).isin(*languages) & F.col(text).isNotNull() & (F.length(text) > 0))
-        .select(F.col(lang).alias("_lang"), F.col(text).alias("_text")), "_text", "_grams")
+    labelled = df.where(F.col(lang).isin(*languages) & F.col(text).isNotNull()
+                        & (F.length(text) > 0))
+    if grams:
+        train = labelled.select(F.col(lang).alias("_lang"), F.col(grams).alias("_grams"))
+    else:
+        train = with_char_ngrams(labelled.select(F.col(lang).alias("_lang"),
+                                                 F.col(text).alias("_text")), "_text", "_grams")
     present = sorted(r[0] for r in train.select("_lang").distinct().collect())
     if not present:
         raise ValueError("no captions with a declared language to learn from")
