@@ -35,7 +35,7 @@ def tokenize_captions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def term_frequencies(spark: SparkSession, folder: str) -> DataFrame:
-    """Hashed term-count vector of every clean caption (indices and counts)."""
+    """Hashed term-count vector (Spark ML sparse vector) of every clean caption."""
     return hashed_term_counts(tokenize_captions(spark, folder), "words") \
         .select("post_id", "harvested_at", "features")
 
