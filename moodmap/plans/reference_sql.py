@@ -177,3 +177,54 @@ UNION ALL
 SELECT post_id, harvested_at, 'no_month' FROM p
 WHERE month IS NULL OR month NOT IN ('01','02','03','04','05','06','07','08','09','10','11','12')
 """
+
+ENCODE_SENTIMENT_SQL = r"""
+SELECT post_id, harvested_at,
+       CASE _source.sentiment WHEN 'POSITIVE' THEN 0.0 WHEN 'NEUTRAL' THEN 1.0
+            WHEN 'NEGATIVE' THEN 2.0 END::DOUBLE AS label
+FROM harvested_posts
+"""
+
+EXTRACT_MONTH_SQL = r"""
+SELECT post_id, harvested_at,
+       CASE WHEN len(string_split(_source.date_found, '-')) >= 2
+            THEN string_split(_source.date_found, '-')[2] END AS month
+FROM harvested_posts
+"""
+
+TRAINING_POSTS_SQL = r"""
+SELECT post_id, harvested_at, _source.main AS text,
+       CASE _source.sentiment WHEN 'POSITIVE' THEN 0.0 WHEN 'NEUTRAL' THEN 1.0
+            WHEN 'NEGATIVE' THEN 2.0 END::DOUBLE AS label
+FROM harvested_posts
+WHERE _source.sentiment IN ('POSITIVE', 'NEUTRAL', 'NEGATIVE') AND _source.lang = 'en'
+"""
+
+UNLABELLED_POSTS_SQL = r"""
+SELECT post_id, harvested_at, _source.main AS text, _source.lang AS lang
+FROM harvested_posts
+WHERE _source.sentiment IS NULL AND _source.lang IN ('en', 'U')
+"""
+
+SENTIMENT_COUNTS_SQL = r"""
+SELECT label, CAST(count(*) AS BIGINT) AS posts FROM (""" + ENCODE_SENTIMENT_SQL + r""")
+WHERE label IS NOT NULL GROUP BY label
+"""
+
+MONTHLY_VOLUME_SQL = r"""
+WITH m AS (SELECT lpad(CAST(unnest(range(1, 13)) AS VARCHAR), 2, '0') AS month),
+c AS (SELECT month, count(*) AS posts FROM (""" + EXTRACT_MONTH_SQL + r""") GROUP BY month)
+SELECT m.month, CAST(coalesce(c.posts, 0) AS BIGINT) AS posts,
+       coalesce(c.posts, 0) / 1000000.0 AS millions
+FROM m LEFT JOIN c USING (month)
+"""
+
+NORMALIZE_PLACE_NAMES_SQL = r"""
+SELECT line_no, commune_name,
+       regexp_replace(
+         regexp_replace(
+           replace(regexp_replace(lower(commune_name), '(?s)\(.+\)', ''), ' ', ''),
+           '(?s)/.+', ''),
+         '[^\p{L}\p{N}_]', '', 'g') AS name
+FROM commune_register
+"""

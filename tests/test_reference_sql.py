@@ -20,6 +20,13 @@ PAIRS = [
     (report_jobs.top_tags, reference_sql.TOP_TAGS_SQL),
     (post_jobs.latest_post_snapshots, reference_sql.LATEST_POST_SNAPSHOTS_SQL),
     (post_jobs.quarantine_invalid_posts, reference_sql.QUARANTINE_SQL),
+    (post_jobs.encode_sentiment, reference_sql.ENCODE_SENTIMENT_SQL),
+    (post_jobs.extract_month, reference_sql.EXTRACT_MONTH_SQL),
+    (post_jobs.training_posts, reference_sql.TRAINING_POSTS_SQL),
+    (post_jobs.unlabelled_posts, reference_sql.UNLABELLED_POSTS_SQL),
+    (report_jobs.sentiment_counts, reference_sql.SENTIMENT_COUNTS_SQL),
+    (report_jobs.monthly_volume, reference_sql.MONTHLY_VOLUME_SQL),
+    (place_jobs.normalize_place_names, reference_sql.NORMALIZE_PLACE_NAMES_SQL),
 ]
 
 
