@@ -17,7 +17,7 @@ from moodmap.functions.labels import encode_sentiment, extract_month
 from moodmap.operators import geo, regions, reports, selection
 from moodmap.operators.cleaning import clean_posts
 from moodmap.operators.sentiment import SentimentModel, fit_sentiment, predict, tokenize
-from moodmap.sources.posts import POST_COLUMNS, read_stage, write_stage
+from moodmap.sources.posts import POST_COLUMNS, flatten_posts, read_stage, write_stage
 
 SCORED_COLUMNS = ["post_id", "text", "label", "month", "tags"]
 LOCATED_COLUMNS = SCORED_COLUMNS + ["commune_id", "canton"]
@@ -55,7 +55,7 @@ def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = No
 
 
 def ingest(raw: DataFrame, paths: StagePaths) -> DataFrame:
-    from moodmap.sources.posts import flatten_posts
+    """Flatten the raw dump and write the post stage."""
     return write_and_read(flatten_posts(raw), paths.flat).select(*POST_COLUMNS)
 
 
