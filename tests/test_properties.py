@@ -32,3 +32,13 @@ def test_grids_sum_to_counted_rows(spark, sf001):
     assert all(abs(r.s - 1.0) < 1e-9 or r.s == 0.0 for r in shares.collect())
     scores = regions.region_sentiment_score(located).collect()
     assert all(0.0 <= r.score <= 0.7 for r in scores)
+
+
+def test_stage_counts_laws(spark, odd):
+    from moodmap.operators import selection
+    from moodmap.plans import stage_jobs
+
+    counts = {r.stage: r.posts for r in stage_jobs.stage_counts(spark, odd).collect()}
+    assert counts["input"] == inputs.posts(spark, odd).count()
+    assert counts["eligible"] == selection.eligible_posts(inputs.clean(spark, odd)).count()
+    assert 0 < counts["located"] <= counts["eligible"] <= counts["input"]
