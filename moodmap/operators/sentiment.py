@@ -33,8 +33,9 @@ from moodmap.session import shared_dir
 
 SMOOTHING = 1.0
 
-# Models with at most this many terms are broadcast to the scoring join.
-BROADCAST_TERMS = 2_000_000
+# Models with at most this many terms are broadcast to the scoring join: a
+# term row (text plus four doubles) takes about 60 bytes, so about 30 MB.
+BROADCAST_TERMS = 500_000
 
 
 def tokenize(c: Column) -> Column:
