@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 # Priority offset that puts aliases after every register line.
 ALIAS_PRIORITY_BASE = 1_000_000
 
-# The gazetteer is joined by broadcast when it has at most this many names;
-# a larger one is joined by shuffle.
-BROADCAST_NAMES = 2_000_000
+# The gazetteer is joined by broadcast when it has at most this many names (a
+# name row takes about 40 bytes, so about 40 MB); a larger one is joined by
+# shuffle.  A national register has a few thousand names.
+BROADCAST_NAMES = 1_000_000
 
 
 def normalize_place_name(c: Column) -> Column:
