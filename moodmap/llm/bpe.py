@@ -25,10 +25,10 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodmap.llm.batches import extended, lists, slices
+
 #: Words whose tokens a worker remembers before it lets go of those not used since, and their longest length.
 KNOWN_WORDS, KNOWN_LENGTH = 400_000, 100
-#: Rows that a worker turns into arrays at once, and the text that ends a batch early.
-ROWS, CHARACTERS = 500, 1 << 20
 
 
 def byte_letters() -> list[str]:
@@ -214,16 +214,6 @@ def worker_encoder(contents) -> Encoder:
     return _encoder(contents.value)
 
 
-def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """Parts of a batch with few rows and, but for single long texts, little text."""
-    ends = np.cumsum(np.r_[0, pa.compute.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)])
-    first = 0
-    while first < len(batch):
-        last = min(first + ROWS, max(first + 1, int(np.searchsorted(ends, ends[first] + CHARACTERS, "right")) - 1), len(batch))
-        yield batch.slice(first, last - first)
-        first = last
-
-
 def encode_and_decode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Add ``ids`` (array of int) and ``decoded`` (text read back from the ids) to ``docs``.
 
@@ -237,15 +227,13 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_encoder(contents)
-        for batch in (part for whole in batches for part in slices(whole, "text")):
+        for batch in slices(batches, "text"):
             ids = [encoder.encode(text) for text in batch.column("text").to_pylist()]
             decoded = [Decoder(encoder, pieces=True).feed(i.tolist()) for i in ids]
-            offsets = np.cumsum([0] + [len(i) for i in ids]).astype(np.int32)
-            yield pa.record_batch([*batch.columns, pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids))),
+            yield pa.record_batch([*batch.columns, lists(np.concatenate(ids), [len(i) for i in ids]),
                                    pa.array(decoded, pa.string())], [*batch.schema.names, "ids", "decoded"])
 
-    schema = docs.schema.add("ids", "array<int>").add("decoded", "string")
-    return docs.mapInArrow(run, schema)
+    return docs.mapInArrow(run, extended(docs.schema, "ids array<int>, decoded string"))
 
 
 def token_digests(spark: SparkSession, tables_dir: str, tokenizer_file: str) -> DataFrame:

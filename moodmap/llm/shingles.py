@@ -12,6 +12,7 @@ process, the machine or the batch a text arrives in.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -65,8 +66,17 @@ def _spans(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)), offsets
 
 
-def word_hashes(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For runs of rows: the first row, each row's first word index, and all word hashes."""
+class Words(NamedTuple):
+    """The words of a run of rows."""
+
+    data: np.ndarray  #: the rows' bytes
+    edges: np.ndarray  #: where each row begins in them, and the end of the last
+    begins: np.ndarray  #: where each word begins
+    hashes: np.ndarray  #: a hash of each word
+
+
+def word_hashes(texts: pa.Array) -> Iterator[Words]:
+    """All words of a string array, for runs of rows of about a megabyte."""
     data, offsets = _spans(texts)
     first, rows = 0, len(texts)
     while first < rows:
@@ -89,13 +99,14 @@ def word_hashes(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         total = np.zeros(len(chunk) + 1, np.uint64)
         np.cumsum(_BYTE[chunk] * up[:-1], out=total[1:])
         words = mix((total[stops] - total[begins]) * down[begins])
-        yield first, np.searchsorted(begins, edges), words
+        yield Words(chunk, edges, begins, words)
         first = last
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of every row, in row order."""
-    for _, edges, words in word_hashes(texts):
+    for run in word_hashes(texts):
+        words, edges = run.hashes, np.searchsorted(run.begins, run.edges)
         runs = np.zeros(max(0, len(words) - WIDTH + 1), np.uint64)
         for i in range(WIDTH):
             runs = runs * _WORD_BASE + words[i: i + len(runs)]
