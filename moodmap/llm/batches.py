@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 
 #: Rows that a worker handles at once, and the bytes of text that end a slice early.
 ROWS, BYTES = 1000, 1 << 20
+#: Words whose results a worker remembers before it lets go of those not used since, and their longest length.
+KNOWN_WORDS, KNOWN_LENGTH = 500_000, 100
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
@@ -33,3 +35,21 @@ def lists(values: np.ndarray, lengths: list[int] | np.ndarray) -> pa.ListArray:
 def extended(schema: StructType, columns: str) -> StructType:
     """A schema with further columns, given as in ``name type, name type``."""
     return StructType(schema.fields + StructType.fromDDL(columns).fields)
+
+
+class Known(dict):
+    """Results by word: those of recent words, and of the ones before while they are still used."""
+
+    def __init__(self, find) -> None:
+        self.find, self.earlier = find, {}
+
+    def __missing__(self, word: str) -> bytes:
+        found = self.earlier.get(word)
+        if found is None:
+            found = self.find(word)
+        if len(word) <= KNOWN_LENGTH:
+            if len(self) >= KNOWN_WORDS:
+                self.earlier = dict(self)
+                self.clear()
+            self[word] = found
+        return found

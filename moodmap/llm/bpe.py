@@ -25,10 +25,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodmap.llm.batches import extended, lists, slices
-
-#: Words whose tokens a worker remembers before it lets go of those not used since, and their longest length.
-KNOWN_WORDS, KNOWN_LENGTH = 400_000, 100
+from moodmap.llm.batches import Known, extended, lists, slices
 
 
 def byte_letters() -> list[str]:
@@ -54,24 +51,6 @@ def lookahead(merges: Iterable[tuple[str, str]], suffix: str = "") -> int:
     return max([0, *settled.values(), *taken.values()])
 
 
-class Known(dict):
-    """Results by word: those of recent words, and of the ones before while they are still used."""
-
-    def __init__(self, find) -> None:
-        self.find, self.earlier = find, {}
-
-    def __missing__(self, word: str) -> bytes:
-        found = self.earlier.get(word)
-        if found is None:
-            found = self.find(word)
-        if len(word) <= KNOWN_LENGTH:
-            if len(self) >= KNOWN_WORDS:
-                self.earlier = dict(self)
-                self.clear()
-            self[word] = found
-        return found
-
-
 class Encoder:
     """The tokens of words and texts under one tokenizer file's contents."""
 
