@@ -13,6 +13,7 @@ suffix: text is composed (NFC), lower-cased and cut at white space.
 from __future__ import annotations
 
 import json
+import os
 import re
 import unicodedata
 from array import array
@@ -215,10 +216,15 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     return docs.mapInArrow(run, extended(docs.schema, "ids array<int>, decoded string"))
 
 
-def token_digests(spark: SparkSession, tables_dir: str, tokenizer_file: str) -> DataFrame:
+def default_file() -> str:
+    """The word-level vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def token_digests(spark: SparkSession, tables_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Token count and digests of the ids and of the decoded text of every document."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
-    coded = encode_and_decode(docs, tokenizer_file)
+    coded = encode_and_decode(docs, tokenizer_file or default_file())
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodmap.llm.batches import slices
+from moodmap.llm.batches import extended, slices
 
 #: Characters of an item for each edit that it may differ by.
 CHARACTERS_PER_EDIT = 25
@@ -118,18 +118,21 @@ def _items(items: tuple[tuple[int, str], ...]) -> Items:
     return Items(items)
 
 
-def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``doc_id, item_id, edits`` for every document that holds a benchmark item.
+def mark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Add ``items`` to ``docs``: the benchmark items a row holds, as an array of ``item_id, edits``.
 
-    Reads whole texts of ``docs`` (``doc_id``, ``text``) and all of ``benchmark``
-    (``item_id``, ``text``).  The items are sent to the executors in passes of bounded size.
-    Null, empty and wordless texts hold nothing and are found nowhere.  Repeated rows give
-    repeated results; a repeated item counts once.  Other columns are ignored.
+    Reads whole texts of ``docs`` (``text``) and all of ``benchmark`` (``item_id``, ``text``).
+    The items are sent to the executors in passes of bounded size.  Null, empty and wordless
+    texts hold nothing and are found nowhere; a repeated item counts once.  All rows and other
+    columns stay.
     """
     spark = docs.sparkSession
     benchmark = benchmark.where("text IS NOT NULL").select(F.col("item_id").cast("long"), "text").distinct()
     passes = max(1, -(-benchmark.count() // ITEMS))
-    found = None
+    kind = pa.list_(pa.struct([("item_id", pa.int64()), ("edits", pa.int32())]))
+    docs = docs.drop("items")
+    schema = extended(docs.schema, "items array<struct<item_id: bigint, edits: int>>")
+    docs = docs.withColumn("items", F.array().cast(schema["items"].dataType))
     for k in range(passes):
         part = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k)
         items = spark.sparkContext.broadcast(tuple(sorted(map(tuple, part.collect()), key=str)))
@@ -137,16 +140,16 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch], items=items) -> Iterator[pa.RecordBatch]:
             search = _items(items.value)
             for batch in slices(batches, "text"):
-                hits = [(doc, item, edits) for doc, text in zip(*(c.to_pylist() for c in batch.columns), strict=True)
-                        for item, edits in search.find(text).items()]
-                yield pa.record_batch([pa.array([h[i] for h in hits], kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.int32()))],
-                                      ["doc_id", "item_id", "edits"])
+                found = [before + [{"item_id": i, "edits": e} for i, e in search.find(text).items()]
+                         for before, text in zip(batch.column("items").to_pylist(), batch.column("text").to_pylist(), strict=True)]
+                yield pa.record_batch([*batch.columns[:-1], pa.array(found, kind)], batch.schema.names)
 
-        hits = docs.select("doc_id", "text").mapInArrow(run, "doc_id long, item_id long, edits int")
-        found = hits if found is None else found.union(hits)
-    return found
+        docs = docs.mapInArrow(run, schema)
+    return docs
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Benchmark items in all documents."""
-    return find_items(spark.read.parquet(f"{tables_dir}/documents.parquet"), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+    """A row for every document and benchmark item that it holds, with the fewest edits."""
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
+    marked = mark_items(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+    return marked.select("doc_id", F.explode("items").alias("item")).select("doc_id", "item.item_id", "item.edits")

@@ -303,6 +303,15 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def one_of_each_group(docs: DataFrame) -> DataFrame:
+    """``docs`` with only the smallest ``doc_id`` of every near-duplicate group.
+
+    Rows with a null ``doc_id`` stay.  The ids to drop are broadcast if they are few.
+    """
+    copies = similar_groups(docs).where("doc_id != component_id").select("doc_id").distinct().checkpoint()
+    return docs.join(F.broadcast(copies) if copies.count() <= BROADCAST_IDS else copies, "doc_id", "left_anti").select(*docs.columns)
+
+
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents."""
     return similar_groups(spark.read.parquet(f"{tables_dir}/documents.parquet"))

@@ -10,6 +10,7 @@ time, so memory is bounded and no row is shuffled.
 from __future__ import annotations
 
 import base64
+import os
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -168,6 +169,7 @@ def pack(docs: DataFrame, ranks_file: str, length: int = LENGTH) -> DataFrame:
         run, "ids binary, positions binary, n_tokens int, doc_ids array<long>, doc_offsets array<long>, cu_seqlens array<int>")
 
 
-def packed_documents(spark: SparkSession, tables_dir: str, ranks_file: str) -> DataFrame:
-    """All documents as packed sequences."""
+def packed_documents(spark: SparkSession, tables_dir: str, ranks_file: str | None = None) -> DataFrame:
+    """All documents as packed sequences; by default of the ranks in the folder TOKENIZER_DIR."""
+    ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return pack(spark.read.parquet(f"{tables_dir}/documents.parquet"), ranks_file)
