@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodmap.session import new_work_dir
+from moodmap.session import new_work_dir, shared_dir
 
 #: Payload bytes of one archive, about.
 ARCHIVE_BYTES = 32 << 20
@@ -100,8 +100,10 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of the archives in ``folder``, revisits resolved to their responses.
 
     Returns ``page_id, url, record_type, payload_digest, refers_to, payload_bytes``; a
-    revisit's payload size is that of the response it refers to.
+    revisit's payload size is that of the response it refers to.  The archives are unpacked
+    once; their headers are checkpointed in the shared folder.
     """
+    shared_dir(spark)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()),
@@ -117,7 +119,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
     records = (spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(folder).select("content")
-               .mapInArrow(run, "page_id long, url string, record_type string, payload_digest string, refers_to long, own_bytes long"))
+               .mapInArrow(run, "page_id long, url string, record_type string, payload_digest string, refers_to long, own_bytes long").checkpoint())
     responses = (records.where("record_type = 'response'").groupBy(F.col("page_id").alias("refers_to"), "payload_digest")
                  .agg(F.max("own_bytes").alias("full_bytes")))
     return records.join(responses, ["refers_to", "payload_digest"], "left").select(
