@@ -31,7 +31,7 @@ WORD = r"[\p{L}\p{N}_]"
 
 # Link-like spans: optional scheme, optional "www" plus any character, then
 # word.word with optional /path parts and a trailing slash.
-URL_PATTERN = rf"(?:https?://)?(?:www.)?{WORD}+\.{WORD}+(?:/{WORD}+)*/?"
+URL_PATTERN = rf"(?:https?://)?(?:www[\s\S])?{WORD}+\.{WORD}+(?:/{WORD}+)*/?"
 
 # Start of a token worth keeping: an ASCII emoticon (":smile:", "<3"-like,
 # ":)"-like) followed by end or sentence punctuation, or a lower-case word of

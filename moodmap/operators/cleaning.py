@@ -7,18 +7,9 @@ from pyspark.sql import functions as F
 
 from moodmap.functions.text import apply_steps, cleaning_steps
 
-# A stop list is a short, hand-made list; it travels inside the plan as a
-# literal set, so its size is checked before use.
-MAX_STOP_WORDS = 50_000
-
-
 def stop_list(stop_words: DataFrame, column: str = "word") -> list[str]:
-    """The stop words as a sorted list; fails when the table is not a stop list."""
-    rows = stop_words.select(column).where(F.col(column).isNotNull()).distinct() \
-        .limit(MAX_STOP_WORDS + 1).collect()
-    if len(rows) > MAX_STOP_WORDS:
-        raise ValueError(f"stop list holds more than {MAX_STOP_WORDS} words")
-    return sorted(r[0] for r in rows)
+    """All stop words of a table, sorted; they travel inside the plan as a literal set."""
+    return sorted(r[0] for r in stop_words.select(column).where(F.col(column).isNotNull()).distinct().collect())
 
 
 def clean_posts(posts: DataFrame, stops: list[str], text: str = "text") -> DataFrame:

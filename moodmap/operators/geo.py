@@ -19,6 +19,8 @@ ALIAS_PRIORITY_BASE = 1_000_000
 # name row takes about 40 bytes, so about 40 MB); a larger one is joined by
 # shuffle.  A national register has a few thousand names.
 BROADCAST_NAMES = 1_000_000
+# Up to this many names are compared with tags as a literal set.
+LITERAL_NAMES = 20_000
 
 
 def normalize_place_name(c: Column) -> Column:
@@ -50,7 +52,7 @@ def build_gazetteer(register: DataFrame, corrections: DataFrame, aliases: DataFr
     """
     fixes = corrections.select("line_no", F.col("commune_id").alias("fixed_id"))
     official = (register
-                .join(F.broadcast(fixes), "line_no", "left")
+                .join(fixes, "line_no", "left")
                 .select(normalize_place_name(F.col("commune_name")).alias("name"),
                         F.coalesce("fixed_id", "commune_id").alias("commune_id"),
                         "canton",
@@ -110,11 +112,17 @@ def locate_by_tags(posts: DataFrame, gazetteer: DataFrame, tags: str = "tags",
                    how: str = "left") -> DataFrame:
     """Add ``commune_id`` and ``canton`` from the earliest tag naming a place.
 
-    The place depends only on the tag list, so the lookup runs once per
-    distinct non-empty list (repeated lists, common in harvests, are looked up
-    once) and is joined back on the list.  ``how='left'`` keeps unplaced posts
-    with nulls; ``how='inner'`` drops them.
+    With up to ``LITERAL_NAMES`` names the first tag among them is picked in place
+    and that one name is looked up, so posts are not shuffled.  A larger gazetteer
+    is joined once per distinct tag list.  ``how='left'`` keeps unplaced posts with
+    nulls; ``how='inner'`` drops them.
     """
-    lists = posts.select(tags).where(F.size(tags) > 0).distinct()
-    placed = place_tag_lists(lists, gazetteer, tags)
-    return posts.join(placed, on=tags, how=how)
+    entries = first_entries(gazetteer).where(F.col("name").isNotNull())
+    names = [r[0] for r in entries.select("name").limit(LITERAL_NAMES + 1).collect()]
+    if len(names) > LITERAL_NAMES:
+        lists = posts.select(tags).where(F.size(tags) > 0).distinct()
+        return posts.join(place_tag_lists(lists, gazetteer, tags), on=tags, how=how)
+    known = F.filter(F.transform(tags, F.lower), lambda tag: tag.isin(*names))
+    return (posts.withColumn("_place", F.get(known, 0))
+            .join(F.broadcast(entries.withColumnRenamed("name", "_place")), "_place", how)
+            .drop("_place"))

@@ -29,16 +29,12 @@ UNDETECTED = "NA"
 def with_char_ngrams(df: DataFrame, text: str, output: str, n: int = NGRAM) -> DataFrame:
     """Add ``output``: all character n-grams of the space-padded, lower-cased text.
 
-    The padded text is its own column first, so the lambda that cuts the
-    n-grams reads a column value instead of recomputing the padding for every
-    position.
+    One pass of a pattern that looks ahead at every position, so the time grows
+    with the caption's length.
     """
-    padded = df.withColumn("_padded", F.concat(F.lit(" "), F.lower(F.col(text)), F.lit(" ")))
-    s = F.col("_padded")
-    count = F.length(s) - n + 1
-    grams = F.transform(F.sequence(F.lit(1), count), lambda i: F.substring(s, i, n))
-    return padded.withColumn(output, F.when(count > 0, grams).otherwise(
-        F.array().cast("array<string>"))).drop("_padded")
+    padded = F.concat(F.lit(" "), F.lower(F.col(text)), F.lit(" "))
+    grams = F.regexp_extract_all(padded, F.lit("(?s)(?=(" + "." * n + "))."), F.lit(1))
+    return df.withColumn(output, F.coalesce(grams, F.array().cast("array<string>")))
 
 
 @dataclass

@@ -105,17 +105,15 @@ def unmatched_place_tags(located: DataFrame, k: int = 100) -> DataFrame:
     """Most used tags among posts with tags that no gazetteer entry places.
 
     ``uses`` counts tag elements; ``posts`` counts rows holding the tag at
-    least once.  Both are per-tag aggregations over the same grouping key, so
-    their join lines up partitions without another shuffle.
+    least once, by the tag's first place in each row.
     """
-    unplaced = located.where(F.col("commune_id").isNull() & (F.size("tags") > 0))
-    uses = (tag_uses(unplaced).where(F.col("tag").isNotNull())
-            .groupBy("tag").agg(F.count(F.lit(1)).alias("uses")))
-    holders = (unplaced
-               .select(F.explode(F.array_distinct(F.transform("tags", F.lower))).alias("tag"))
-               .where(F.col("tag").isNotNull())
-               .groupBy("tag").agg(F.count(F.lit(1)).alias("posts")))
+    counts = (located.where(F.col("commune_id").isNull() & (F.size("tags") > 0))
+              .select(F.transform("tags", F.lower).alias("tags"))
+              .select("tags", F.posexplode("tags").alias("at", "tag"))
+              .where(F.col("tag").isNotNull())
+              .select("tag", (F.array_position("tags", F.col("tag")) == F.col("at") + 1).alias("first"))
+              .groupBy("tag").agg(F.count(F.lit(1)).alias("uses"), F.count_if("first").alias("posts")))
     order = [F.desc("uses"), F.asc("tag")]
-    return (uses.join(holders, "tag").orderBy(*order).limit(k)
+    return (counts.orderBy(*order).limit(k)
             .withColumn("rank", F.row_number().over(Window.orderBy(*order)))
             .select(F.col("rank").cast("int"), "tag", "uses", "posts"))

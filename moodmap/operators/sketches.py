@@ -1,9 +1,7 @@
 """Approximate tag statistics in one distributed pass.
 
-* ``approx_top_tags`` counts tag uses with a hash aggregation that combines
-  map-side (each task keeps one counter per tag it has seen and spills when
-  memory runs short), then keeps the ``k`` largest with a bounded top-k.  Its
-  counts are exact, which is within any error bound.
+* ``approx_top_tags`` uses a frequent-items sketch (``approx_top_k``) of fixed
+  size, merged across tasks.
 * ``approx_distinct_tags_by_region`` uses HyperLogLog++
   (``approx_count_distinct``), whose per-region state is a fixed-size sketch
   merged across tasks, so a region holding a third of all posts costs no more
@@ -17,17 +15,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodmap.operators.reports import tag_counts, tag_uses
+from moodmap.operators.reports import tag_uses
 
 DISTINCT_RSD = 0.01
+TRACKED_TAGS = 100_000
 QUANTILE_ACCURACY = 10_000
 QUANTILES = (0.5, 0.9, 0.99)
 
 
-def approx_top_tags(posts: DataFrame, k: int = 100) -> DataFrame:
-    counts = tag_counts(posts)
-    return (counts.orderBy(F.desc("uses"), F.asc("tag")).limit(k)
-            .select("tag", F.col("uses").cast("bigint").alias("est_uses")))
+def approx_top_tags(posts: DataFrame, k: int = 100, tracked: int = TRACKED_TAGS) -> DataFrame:
+    """The ``k`` most used tags and their estimated uses, from a sketch that tracks ``tracked`` tags."""
+    top = tag_uses(posts).where(F.col("tag").isNotNull()).agg(F.expr(f"approx_top_k(tag, {k}, {tracked})").alias("top"))
+    return (top.select(F.inline("top")).select(F.col("item").alias("tag"), F.col("count").cast("bigint").alias("est_uses"))
+            .orderBy(F.desc("est_uses"), F.asc("tag")))
 
 
 def approx_distinct_tags_by_region(located: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:

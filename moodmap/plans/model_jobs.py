@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmap.operators import evaluation, selection
+from moodmap.operators.cleaning import clean_posts
 from moodmap.operators.hashing import hashed_term_counts
 from moodmap.operators.sentiment import document_terms, fit_sentiment, predict, tokenize
 from moodmap.plans import inputs
 from moodmap.plans.stages import training_rows
-from moodmap.session import shared_dir
+from moodmap.session import new_work_dir, shared_dir
+from moodmap.sources.posts import read_stage, write_stage
 
 
 def _clean(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,7 +27,10 @@ def _clean(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _training(spark: SparkSession, folder: str) -> DataFrame:
-    return training_rows(_clean(spark, folder))
+    """Tokenised training rows, chosen before their captions are cleaned."""
+    shared_dir(spark)
+    chosen = inputs.posts(spark, folder).where(selection.is_training())
+    return training_rows(clean_posts(chosen, inputs.stops(spark, folder)).checkpoint())
 
 
 def tokenize_captions(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,8 +84,11 @@ def sentiment_confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def evaluate_sentiment_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-label support, precision, recall and F1 of the 60/40 evaluation."""
-    return evaluation.class_metrics(evaluation.confusion_matrix(_holdout(spark, folder)))
+    """Write the confusion matrix and the per-label metrics of the 60/40 evaluation; return the latter."""
+    out = new_work_dir(spark, "evaluation")
+    write_stage(evaluation.confusion_matrix(_holdout(spark, folder)), f"{out}/matrix")
+    write_stage(evaluation.class_metrics(read_stage(spark, f"{out}/matrix")), f"{out}/metrics")
+    return read_stage(spark, f"{out}/metrics")
 
 
 def sentiment_cross_validation(spark: SparkSession, folder: str) -> DataFrame:

@@ -43,11 +43,15 @@ def latest_post_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_invalid_posts(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the rows the jobs cannot use, one row per reason, and return them."""
+    """Write usable rows unchanged and, beside them, one row per reason for each of the others.
+
+    Returns the latter.
+    """
     out = new_work_dir(spark, "quarantine")
     checked = snapshots.with_problems(inputs.posts(spark, folder))
-    write_stage(snapshots.quarantined(checked), out)
-    return read_stage(spark, out)
+    write_stage(snapshots.passed(checked), f"{out}/passed")
+    write_stage(snapshots.quarantined(checked), f"{out}/quarantined")
+    return read_stage(spark, f"{out}/quarantined")
 
 
 def write_posts_by_label(spark: SparkSession, folder: str) -> DataFrame:

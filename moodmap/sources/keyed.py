@@ -1,67 +1,41 @@
 """A Parquet post table kept current by key: newest snapshot per ``post_id``.
 
-The table is partitioned by a hash bucket of ``post_id``.  Merging a batch
-rewrites only the buckets the batch touches: their rows are read back
-(partition pruning keeps the others untouched), united with the batch, reduced
-to the newest snapshot per post, checkpointed to cut the read from the write,
-and written with dynamic partition overwrite.  An older snapshot never
-replaces a newer one, and merging the same batch twice changes nothing, so a
-replayed streaming batch is harmless.
+Every merge appends the batch's newest rows in a folder of its own, and reading
+picks the newest row of each post.  A merge therefore reads and rewrites nothing
+that is stored: one that is interrupted leaves the table as it was, and a batch
+merged again changes nothing.  A table with many merges is compacted by creating
+a new one from its rows.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from moodmap.operators.snapshots import latest_snapshots
-from moodmap.session import shared_dir
 from moodmap.sources.posts import POST_COLUMNS
 
-BUCKETS = 64
-
 
 class KeyedPostTable:
-    def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS,
-                 columns: list[str] | None = None):
+    def __init__(self, spark: SparkSession, path: str, columns: list[str] | None = None):
         self.spark = spark
         self.path = path
-        self.buckets = buckets
         self.columns = columns or POST_COLUMNS
 
-    def _bucketed(self, df: DataFrame) -> DataFrame:
-        return df.withColumn("bucket", F.pmod(F.xxhash64("post_id"), F.lit(self.buckets)).cast("int"))
-
-    def _write(self, df: DataFrame, dynamic: bool) -> None:
-        writer = df.write.mode("overwrite").partitionBy("bucket")
-        if dynamic:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path)
+    def create(self, rows: DataFrame) -> None:
+        """Write the first rows: the newest snapshot of each post in ``rows``."""
+        self.merge(rows, "first")
 
-    def exists(self) -> bool:
-        try:
-            self.spark.read.parquet(self.path).schema
-            return True
-        except AnalysisException:
-            return False
+    def merge(self, batch: DataFrame, batch_id: int | str | None = None) -> None:
+        """Update-or-insert ``batch`` by ``post_id``; the newest ``harvested_at`` wins.
 
-    def create(self, rows: DataFrame) -> None:
-        """Write the table from scratch: newest snapshot of each post in ``rows``."""
-        self._write(self._bucketed(latest_snapshots(rows.select(*self.columns))), dynamic=False)
+        A batch with an id replaces an earlier attempt at the same batch.
+        """
+        name = uuid.uuid4().hex if batch_id is None else batch_id
+        latest_snapshots(batch.select(*self.columns)).write.mode("overwrite") \
+            .parquet(os.path.join(self.path, f"merge=id-{name}"))
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).select(*self.columns)
-
-    def merge(self, batch: DataFrame) -> None:
-        """Update-or-insert ``batch`` by ``post_id``; the newest ``harvested_at`` wins."""
-        if not self.exists():
-            self.create(batch)
-            return
-        incoming = self._bucketed(latest_snapshots(batch.select(*self.columns)))
-        touched = incoming.select("bucket").distinct()
-        current = self.spark.read.parquet(self.path).join(F.broadcast(touched), "bucket", "left_semi")
-        merged = self._bucketed(latest_snapshots(
-            current.select(*self.columns).unionByName(incoming.select(*self.columns))))
-        shared_dir(self.spark)
-        self._write(merged.checkpoint(), dynamic=True)
+        return latest_snapshots(self.spark.read.parquet(self.path).select(*self.columns)).select(*self.columns)

@@ -93,7 +93,7 @@ def latest_snapshots_stream(spark: SparkSession, source_dir: str, table: KeyedPo
                             continuous: bool = False) -> StreamingQuery:
     """Merge every micro-batch into a keyed table; newest snapshot per post wins."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch)
+        table.merge(batch, batch_id)
 
     writer = (post_stream(spark, source_dir, files_per_batch).writeStream
               .foreachBatch(merge).option("checkpointLocation", checkpoint_dir))
@@ -113,8 +113,10 @@ def _versioned_counts(table_dir: str, keys: list[str], counted: DataFrame, batch
         newest = table.where(F.col("version") < batch_id).agg(F.max("version")).first()[0]
         if newest is not None:
             previous = table.where(F.col("version") == newest).select(*keys, "posts")
-    except AnalysisException:
-        previous = None
+    except AnalysisException as error:
+        # no version has been written yet; any other failure must not restart the totals
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
     totals = counted if previous is None else (
         previous.unionByName(counted).groupBy(*keys).agg(F.sum("posts").alias("posts")))
     (totals.select(*keys, F.col("posts").cast("bigint"))

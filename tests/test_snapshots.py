@@ -14,7 +14,7 @@ def test_keyed_merge_newest_wins_and_is_idempotent(spark):
     first = spark.createDataFrame([_row(1, 1, "old"), _row(2, 5, "keep"), _row(2, 5, "keep")], POST_SCHEMA)
     batch = spark.createDataFrame([_row(1, 3, "new"), _row(2, 2, "stale"), _row(3, 1, "added"),
                                    _row(3, 1, "added")], POST_SCHEMA)
-    table = KeyedPostTable(spark, new_work_dir(spark, "keyed-test"), buckets=4)
+    table = KeyedPostTable(spark, new_work_dir(spark, "keyed-test"))
     table.create(first)
     table.merge(batch)
     once = sorted((r.post_id, r.text) for r in table.read().collect())
