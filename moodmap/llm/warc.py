@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from moodmap.session import new_work_dir, shared_dir
 
-#: Payload bytes of one archive, about.
-ARCHIVE_BYTES = 32 << 20
+#: Records of one archive, at most.
+ARCHIVE_RECORDS = 10_000
 #: Payloads of fewer bytes are written again each time rather than referred to.
 LEAST_BYTES = 0
 #: Bytes of archive that a reader unpacks at once.
@@ -47,7 +47,6 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = LEAST_BYTES
                          payload.alias("payload"), payload_digest(payload).alias("digest"), F.octet_length(payload).cast("long").alias("bytes"))
     originals = (pages.select("digest", "bytes", "page_id").where(F.col("bytes") >= least_bytes)
                  .groupBy("digest").agg(F.max("page_id").alias("original")))
-    total = pages.agg(F.sum("bytes")).first()[0] or 0
     revisit = F.coalesce(F.col("page_id") != F.col("original"), F.lit(False))
     block = F.when(revisit, "").otherwise(F.col("payload"))
     header = F.concat_ws(
@@ -60,8 +59,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = LEAST_BYTES
         F.when(revisit, F.lit("WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),
         F.concat(F.lit("Content-Length: "), F.octet_length(block)), F.lit("\r\n"))
     (pages.join(originals, "digest", "left").select(F.concat(header, block).alias("record"))
-     .repartition(int(total // ARCHIVE_BYTES) + 1)
-     .write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(folder))
+     .write.option("maxRecordsPerFile", ARCHIVE_RECORDS).option("lineSep", "\r\n\r\n").option("compression", "gzip").text(folder))
 
 
 def _records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
