@@ -114,12 +114,13 @@ def locate_by_tags(posts: DataFrame, gazetteer: DataFrame, tags: str = "tags",
 
     With up to ``LITERAL_NAMES`` names the first tag among them is picked in place
     and that one name is looked up, so posts are not shuffled.  A larger gazetteer
-    is joined once per distinct tag list.  ``how='left'`` keeps unplaced posts with
+    is joined once per distinct tag list, but for streams, which cannot be grouped here.  ``how='left'`` keeps unplaced posts with
     nulls; ``how='inner'`` drops them.
     """
     entries = first_entries(gazetteer).where(F.col("name").isNotNull())
-    names = [r[0] for r in entries.select("name").limit(LITERAL_NAMES + 1).collect()]
-    if len(names) > LITERAL_NAMES:
+    listed = entries.select("name") if posts.isStreaming else entries.select("name").limit(LITERAL_NAMES + 1)
+    names = [r[0] for r in listed.collect()]
+    if len(names) > LITERAL_NAMES and not posts.isStreaming:
         lists = posts.select(tags).where(F.size(tags) > 0).distinct()
         return posts.join(place_tag_lists(lists, gazetteer, tags), on=tags, how=how)
     known = F.filter(F.transform(tags, F.lower), lambda tag: tag.isin(*names))

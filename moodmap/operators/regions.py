@@ -148,3 +148,40 @@ def region_month_score(grid: DataFrame) -> DataFrame:
                            F.when(F.col("total") > 0,
                                   weighted_score(F.col("happy"), F.col("neutral"), F.col("total")))
                            .alias("score"))
+
+
+def region_month_score_trend(monthly: DataFrame) -> DataFrame:
+    """Change of each region's score since the month before, from a full grid of months.
+
+    Null for January, as years are merged, and next to a month without a score.
+    """
+    before = F.lag("score").over(Window.partitionBy("canton").orderBy("month"))
+    return monthly.select("canton", "month", "total", "score", (F.col("score") - before).alias("change"))
+
+
+def place_conflicts(posts: DataFrame, entries: DataFrame, tags: str = "tags") -> DataFrame:
+    """Placed posts per region and how many of them also name a place elsewhere.
+
+    ``entries`` holds one row per place name.  Posts are counted per tag list before the
+    list's places are looked up.  ``other_canton`` is the region named most often beside this one.
+    """
+    lists = (posts.select(F.transform(tags, F.lower).alias("tags")).where(F.size("tags") > 0)
+             .groupBy("tags").agg(F.count(F.lit(1)).alias("posts")))
+    placed = (lists.select("tags", "posts", F.posexplode("tags").alias("at", "name"))
+              .join(small_side(entries.select("name", "canton")), "name")
+              .groupBy("tags", "posts")
+              .agg(F.min(F.struct("at", "canton")).getField("canton").alias("canton"),
+                   F.collect_set("canton").alias("named")))
+    # One row per other region, at least one per list; the first stands for the list's posts.
+    others = placed.select("canton", "posts", F.posexplode_outer(F.array_remove("named", F.col("canton")))
+                           .alias("nth", "other"))
+    counts = (others.groupBy("canton", "other")
+              .agg(F.sum(F.when(F.coalesce("nth", F.lit(0)) == 0, F.col("posts")).otherwise(0)).alias("posts"),
+                   F.sum(F.when(F.col("nth") == 0, F.col("posts")).otherwise(0)).alias("conflicting"),
+                   F.sum("posts").alias("named")))
+    most = F.min(F.when(F.col("other").isNotNull(), F.struct((-F.col("named")).alias("order"), "other")))
+    return (counts.groupBy("canton")
+            .agg(F.sum("posts").alias("posts"), F.sum("conflicting").alias("conflicting"),
+                 most.getField("other").alias("other_canton"))
+            .select("canton", "posts", "conflicting", (F.col("conflicting") / F.col("posts")).alias("share"),
+                    "other_canton"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodmap.functions.labels import (is_calendar_month, label_name, label_values,
+from moodmap.functions.labels import (LABELS, is_calendar_month, label_name, label_values,
                                       month_name, month_values)
 
 
@@ -117,3 +117,34 @@ def unmatched_place_tags(located: DataFrame, k: int = 100) -> DataFrame:
     return (counts.orderBy(*order).limit(k)
             .withColumn("rank", F.row_number().over(Window.orderBy(*order)))
             .select(F.col("rank").cast("int"), "tag", "uses", "posts"))
+
+
+def sentiment_marker_tags(labelled: DataFrame, k: int = 1000) -> DataFrame:
+    """The ``k`` tags per label that lean towards it most strongly, by log-likelihood ratio.
+
+    A tag marks a label if the label's share of the tag's posts exceeds its share of all
+    posts, compared in whole numbers.  A tag counts once per post, whatever its case.
+    """
+    labelled = labelled.where(F.col("label").isNotNull())
+    sizes = {r["label"]: r["posts"] for r in sentiment_counts(labelled).collect()}
+    every = sum(sizes.values())
+    counts = (labelled.select("label", F.explode(F.array_distinct(F.transform("tags", F.lower))).alias("tag"))
+              .where(F.col("tag").isNotNull())
+              .groupBy("tag").agg(F.count(F.lit(1)).alias("tag_posts"),
+                                  *[F.count_if(F.col("label") == c).alias(f"posts_{int(c)}") for c in LABELS]))
+    per_label = counts.select("tag", "tag_posts", F.explode(F.array(
+        *[F.struct(F.lit(c).alias("label"), F.col(f"posts_{int(c)}").alias("posts"),
+                   F.lit(sizes.get(c, 0)).cast("bigint").alias("size")) for c in LABELS])).alias("of")) \
+        .select("of.*", "tag", "tag_posts")
+
+    def whole(c):
+        return c.cast("decimal(18,0)")
+
+    n, rest, share = F.col("tag_posts"), F.col("tag_posts") - F.col("posts"), F.col("size") / F.lit(float(every))
+    strength = 2 * (F.col("posts") * F.ln(F.col("posts") / (n * share))
+                    + F.when(rest == 0, 0.0).otherwise(rest * F.ln(rest / (n * (1 - share)))))
+    marking = (per_label.where(whole(F.col("posts")) * whole(F.lit(every)) > whole(n) * whole(F.col("size")))
+               .withColumn("strength", strength))
+    rank = F.row_number().over(Window.partitionBy("label").orderBy(F.desc("strength"), F.asc("tag")))
+    return (marking.withColumn("rank", rank).where(F.col("rank") <= k)
+            .select("label", "rank", "tag", "posts", "tag_posts", "strength"))

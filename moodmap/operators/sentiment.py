@@ -138,14 +138,20 @@ def _model_side(model: SentimentModel) -> DataFrame:
     return F.broadcast(model.terms) if model.vocabulary <= BROADCAST_TERMS else model.terms
 
 
+def text_key(text: str) -> Column:
+    """A 16-byte digest that stands for a text in joins, so texts aren't carried with their tokens."""
+    return F.unhex(F.md5(F.col(text)))
+
+
 def text_scores(model: SentimentModel, texts: DataFrame, text: str = "text") -> DataFrame:
-    """``text, s_<label>...``: the summed ``tf * idf * log_theta`` of each distinct
+    """``text_key, s_<label>...``: the summed ``tf * idf * log_theta`` of each distinct
     text holding at least one training term."""
-    distinct = texts.select(text).where(F.col(text).isNotNull()).distinct()
+    distinct = (texts.where(F.col(text).isNotNull())
+                .select(text_key(text).alias("text_key"), text).dropDuplicates(["text_key"]))
     # One row per token occurrence: summing over them sums tf * idf * theta.
-    tokens = distinct.select(text, F.explode(tokenize(F.col(text))).alias("term"))
+    tokens = distinct.select("text_key", F.explode(tokenize(F.col(text))).alias("term"))
     return (tokens.join(_model_side(model), "term")
-            .groupBy(text)
+            .groupBy("text_key")
             .agg(*[F.sum(F.col("idf") * F.col(_theta(c))).alias(f"s_{int(c)}")
                    for c in model.labels]))
 
@@ -171,6 +177,6 @@ def predict(model: SentimentModel, posts: DataFrame, text: str = "text",
     largest prior.
     """
     sums = text_scores(model, posts, text)
-    joined = posts.join(sums, text, "left")
+    joined = posts.withColumn("text_key", text_key(text)).join(sums, "text_key", "left")
     label = F.when(F.col(text).isNotNull(), best_label(model))
     return joined.select(*posts.columns, label.alias(output))

@@ -12,21 +12,22 @@ from moodmap.sources import tables
 from moodmap.sources.posts import flatten_posts
 
 
-def posts(spark: SparkSession, folder: str) -> DataFrame:
-    """The flattened dump: every row, repeats included."""
-    return flatten_posts(tables.raw_posts(spark, folder))
+def posts(spark: SparkSession, folder: str, *further: str) -> DataFrame:
+    """The flattened dump: every row, repeats included, with ``further`` document fields."""
+    return flatten_posts(tables.raw_posts(spark, folder), *further)
 
 
-def labelled_posts(spark: SparkSession, folder: str) -> DataFrame:
+def labelled_posts(spark: SparkSession, folder: str, *further: str) -> DataFrame:
     """The dump with its given ``label`` (null when not a valid label) and ``month``."""
-    return posts(spark, folder).select(
+    return posts(spark, folder, *further).select(
         "*", encode_sentiment(F.col("sentiment")).alias("label"),
         extract_month(F.col("date_found")).alias("month"))
 
 
-def gazetteer(spark: SparkSession, folder: str) -> DataFrame:
-    return build_gazetteer(tables.register(spark, folder), tables.corrections(spark, folder),
-                           tables.aliases(spark, folder))
+def gazetteer(spark: SparkSession, folder: str, register_file: str | None = None) -> DataFrame:
+    """The place names of the register table, or of a tab-separated register file instead."""
+    register = tables.read_register_tsv(spark, register_file) if register_file else tables.register(spark, folder)
+    return build_gazetteer(register, tables.corrections(spark, folder), tables.aliases(spark, folder))
 
 
 def stops(spark: SparkSession, folder: str) -> list[str]:

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodmap.operators import evaluation, selection
+from moodmap.operators import backtest, evaluation, selection
 from moodmap.operators.cleaning import clean_posts
+from moodmap.operators.harvests import harvest_month
 from moodmap.operators.hashing import hashed_term_counts
 from moodmap.operators.sentiment import document_terms, fit_sentiment, predict, tokenize
+from moodmap.operators.snapshots import latest_snapshots
 from moodmap.plans import inputs
 from moodmap.plans.stages import training_rows
 from moodmap.session import new_work_dir, shared_dir
@@ -94,3 +96,12 @@ def evaluate_sentiment_model(spark: SparkSession, folder: str) -> DataFrame:
 def sentiment_cross_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Three-fold accuracy and macro F1."""
     return evaluation.cross_validation(_training(spark, folder), folds=3)
+
+
+def sentiment_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Per harvest month, accuracy of the model fitted on all earlier months."""
+    shared_dir(spark)
+    chosen = latest_snapshots(inputs.posts(spark, folder)).where(selection.is_training())
+    rows = training_rows(clean_posts(chosen, inputs.stops(spark, folder)))
+    rows = rows.select("post_id", harvest_month(F.col("harvested_at")).alias("harvest_month"), "label", "words")
+    return backtest.sentiment_backtest(rows.checkpoint())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodmap.operators import geo, regions
+from moodmap.operators import accounts, alias_suggestions, geo, regions
 from moodmap.plans import inputs
 from moodmap.sources import tables
 
@@ -97,3 +97,33 @@ def region_month_share(spark: SparkSession, folder: str) -> DataFrame:
 def region_month_score(spark: SparkSession, folder: str) -> DataFrame:
     """Weighted score per region and month."""
     return regions.region_month_score(region_by_month(spark, folder))
+
+
+def region_month_score_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Change of each region's weighted score since the month before."""
+    return regions.region_month_score_trend(region_month_score(spark, folder))
+
+
+def place_conflict_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Placed rows per region, and those that also name a place in another region."""
+    return regions.place_conflicts(inputs.posts(spark, folder), geo.first_entries(inputs.gazetteer(spark, folder)))
+
+
+def suggest_place_aliases(spark: SparkSession, folder: str) -> DataFrame:
+    """Tags of unplaced rows that nearly equal a place name, with the rows each would place."""
+    names = inputs.gazetteer(spark, folder)
+    return alias_suggestions.suggest_place_aliases(geo.locate_by_tags(inputs.posts(spark, folder), names), names)
+
+
+def author_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, labelled rows and rows in region scores per account."""
+    return accounts.author_activity(_authored(spark, folder))
+
+
+def region_author_influence(spark: SparkSession, folder: str) -> DataFrame:
+    """Each region's score with and without its busiest account."""
+    return accounts.region_author_influence(_authored(spark, folder))
+
+
+def _authored(spark: SparkSession, folder: str) -> DataFrame:
+    return geo.locate_by_tags(inputs.labelled_posts(spark, folder, "author"), inputs.gazetteer(spark, folder))

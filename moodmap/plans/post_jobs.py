@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from moodmap.functions.labels import encode_sentiment as encode_expr
 from moodmap.functions.labels import extract_month as month_expr
-from moodmap.operators import selection, snapshots
+from moodmap.operators import harvests, selection, snapshots
 from moodmap.plans import inputs
 from moodmap.session import new_work_dir
 from moodmap.sources.posts import POST_COLUMNS, read_stage, write_stage
@@ -62,3 +62,8 @@ def write_posts_by_label(spark: SparkSession, folder: str) -> DataFrame:
                 .where(F.col("label").isNotNull()))
     write_stage(labelled, out, partition_by=["label"])
     return read_stage(spark, out).select("post_id", F.col("label").cast("double"), "tags")
+
+
+def duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
+    """First harvests, re-harvests and exact repeats per harvest month."""
+    return harvests.duplicate_report(inputs.posts(spark, folder))

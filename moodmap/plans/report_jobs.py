@@ -57,3 +57,8 @@ def unmatched_place_tags(spark: SparkSession, folder: str) -> DataFrame:
     """Most used tags of unplaced rows: candidates for missing names and aliases."""
     located = geo.locate_by_tags(inputs.posts(spark, folder), inputs.gazetteer(spark, folder))
     return reports.unmatched_place_tags(located, 100)
+
+
+def sentiment_marker_tags(spark: SparkSession, folder: str) -> DataFrame:
+    """The 1,000 tags per label that lean towards it most strongly."""
+    return reports.sentiment_marker_tags(inputs.labelled_posts(spark, folder), 1000)

@@ -69,11 +69,11 @@ def source_field(name: str) -> Column:
     return F.col("_source").getField(name)
 
 
-def flatten_posts(raw: DataFrame) -> DataFrame:
+def flatten_posts(raw: DataFrame, *further: str) -> DataFrame:
     """Lift the five document fields used by the jobs to top-level columns.
 
     Values are copied as they are: no trimming, case change or null filling;
-    tag order and repeated tags are kept.
+    tag order and repeated tags are kept.  ``further`` names more document fields to keep.
     """
     return raw.select(
         "post_id",
@@ -83,6 +83,7 @@ def flatten_posts(raw: DataFrame) -> DataFrame:
         source_field("lang").alias("lang"),
         source_field("tags").alias("tags"),
         source_field("date_found").alias("date_found"),
+        *[source_field(name).alias(name) for name in further],
     )
 
 

@@ -13,7 +13,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from moodmap.sources.posts import balanced, read_raw_posts
 
@@ -57,17 +56,14 @@ def stop_words(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_register_tsv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a headerless, tab-separated register file.
+    """Read a headerless, tab-separated register file; quotes in it are plain characters.
 
     Line order decides ties between equal names, and Spark tables have no
-    order, so the zero-based line number is kept as ``line_no``.  The splits
-    are coalesced into one partition in split order, so row order is file
-    order; a register has a few thousand lines, so one task is enough.
+    order, so the zero-based line number is kept as ``line_no``.  A register has a
+    few thousand lines, so the file is read as one value and cut into its lines.
     """
-    schema = T.StructType([T.StructField(n, T.StringType()) for n in REGISTER_FIELDS])
-    df = (spark.read.schema(schema)
-          .option("sep", "\t").option("header", "false")
-          .csv(path))
-    return (df.coalesce(1)
-            .withColumn("line_no", F.monotonically_increasing_id())
-            .select("line_no", *REGISTER_FIELDS))
+    lines = (spark.read.text(path, wholetext=True)
+             .select(F.posexplode(F.split("value", "\r?\n")).alias("line_no", "line"))
+             .where("line != ''").withColumn("fields", F.split("line", "\t")))
+    return lines.select(F.col("line_no").cast("bigint"),
+                        *[F.get("fields", i).alias(name) for i, name in enumerate(REGISTER_FIELDS)])

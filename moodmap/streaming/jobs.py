@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import os
 import time
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -44,7 +45,7 @@ def post_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1)
     return flatten_posts(raw)
 
 
-def _trigger(writer, continuous: bool):
+def with_trigger(writer, continuous: bool):
     return writer.trigger(processingTime="0 seconds") if continuous else writer.trigger(availableNow=True)
 
 
@@ -74,7 +75,7 @@ def ingest_posts_stream(spark: SparkSession, source_dir: str, sink_dir: str, che
     writer = (post_stream(spark, source_dir, files_per_batch).writeStream
               .format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint_dir).option("path", sink_dir))
-    return _trigger(writer, continuous).start()
+    return with_trigger(writer, continuous).start()
 
 
 def clean_captions_stream(spark: SparkSession, source_dir: str, stops: list[str], sink_dir: str,
@@ -85,7 +86,7 @@ def clean_captions_stream(spark: SparkSession, source_dir: str, stops: list[str]
     writer = (cleaned.select(*POST_COLUMNS).writeStream
               .format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint_dir).option("path", sink_dir))
-    return _trigger(writer, continuous).start()
+    return with_trigger(writer, continuous).start()
 
 
 def latest_snapshots_stream(spark: SparkSession, source_dir: str, table: KeyedPostTable,
@@ -97,37 +98,41 @@ def latest_snapshots_stream(spark: SparkSession, source_dir: str, table: KeyedPo
 
     writer = (post_stream(spark, source_dir, files_per_batch).writeStream
               .foreachBatch(merge).option("checkpointLocation", checkpoint_dir))
-    return _trigger(writer, continuous).start()
+    return with_trigger(writer, continuous).start()
 
 
-def _versioned_counts(table_dir: str, keys: list[str], counted: DataFrame, batch_id: int) -> None:
+def add_to_totals(table_dir: str, keys: list[str], counted: DataFrame, batch_id: int,
+                      finish: Callable[[DataFrame], DataFrame] = lambda totals: totals) -> None:
     """Add a micro-batch's counts to the running totals, as version ``batch_id``.
 
+    All columns of ``counted`` but its keys are counts; ``finish`` may drop rows or add columns.
+
     Version ``n`` is version ``n - 1`` plus the counts of batch ``n``, written to
     its own folder, so a replayed batch rewrites the same version.
     """
     spark = counted.sparkSession
+    counts = [name for name in counted.columns if name not in keys]
     previous = None
     try:
         table = spark.read.parquet(table_dir)
         newest = table.where(F.col("version") < batch_id).agg(F.max("version")).first()[0]
         if newest is not None:
-            previous = table.where(F.col("version") == newest).select(*keys, "posts")
+            previous = table.where(F.col("version") == newest).select(*keys, *counts)
     except AnalysisException as error:
         # no version has been written yet; any other failure must not restart the totals
         if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
     totals = counted if previous is None else (
-        previous.unionByName(counted).groupBy(*keys).agg(F.sum("posts").alias("posts")))
-    (totals.select(*keys, F.col("posts").cast("bigint"))
+        previous.unionByName(counted).groupBy(*keys).agg(*[F.sum(name).alias(name) for name in counts]))
+    (finish(totals.select(*keys, *[F.col(name).cast("bigint") for name in counts]))
      .write.mode("overwrite").parquet(os.path.join(table_dir, f"version={batch_id}")))
 
 
-def read_latest_counts(spark: SparkSession, table_dir: str, keys: list[str]) -> DataFrame:
+def read_latest_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     """The running totals of the newest committed version."""
     table = spark.read.parquet(table_dir)
     newest = table.agg(F.max("version")).first()[0]
-    return table.where(F.col("version") == newest).select(*keys, "posts")
+    return table.where(F.col("version") == newest).drop("version")
 
 
 def region_month_counts_stream(spark: SparkSession, source_dir: str, gazetteer: DataFrame,
@@ -141,11 +146,11 @@ def region_month_counts_stream(spark: SparkSession, source_dir: str, gazetteer:
         counted = (placed.withColumn("month", extract_month(F.col("date_found")))
                    .where(F.col("month").isNotNull())
                    .groupBy("canton", "month").agg(F.count(F.lit(1)).alias("posts")))
-        _versioned_counts(table_dir, ["canton", "month"], counted, batch_id)
+        add_to_totals(table_dir, ["canton", "month"], counted, batch_id)
 
     writer = (post_stream(spark, source_dir, files_per_batch).writeStream
               .foreachBatch(update).option("checkpointLocation", checkpoint_dir))
-    return _trigger(writer, continuous).start()
+    return with_trigger(writer, continuous).start()
 
 
 def tag_counts_by_month_stream(spark: SparkSession, source_dir: str, changes_dir: str,
@@ -169,7 +174,7 @@ def tag_counts_by_month_stream(spark: SparkSession, source_dir: str, changes_dir
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(emit)
               .option("checkpointLocation", checkpoint_dir))
-    return _trigger(writer, continuous).start()
+    return with_trigger(writer, continuous).start()
 
 
 def read_latest_tag_counts(spark: SparkSession, changes_dir: str) -> DataFrame:
@@ -192,4 +197,4 @@ def score_posts_stream(spark: SparkSession, source_dir: str, model: SentimentMod
             .write.mode("overwrite").parquet(os.path.join(sink_dir, f"batch={batch_id}"))
 
     writer = to_score.writeStream.foreachBatch(score).option("checkpointLocation", checkpoint_dir)
-    return _trigger(writer, continuous).start()
+    return with_trigger(writer, continuous).start()
