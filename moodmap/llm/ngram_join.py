@@ -251,10 +251,12 @@ def _compare(table: pa.Table) -> pa.Table:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Shingles in place of texts; another text under a repeated id is not the set that was asked for."""
     for batch in batches:
-        kept = [i for i, name in enumerate(batch.schema.names) if name != "text"]
-        yield pa.record_batch([*(batch.column(i) for i in kept), pa.array([s.tobytes() for s in shingle_sets(batch.column("text"))], pa.binary())],
-                              [*(batch.schema.names[i] for i in kept), "shingles"])
+        shingles = pa.array([s.tobytes() if len(s) and set_key(s) == node else None for s, node in zip(
+            shingle_sets(batch.column("text")), batch.column("node").to_pylist(), strict=True)], pa.binary())
+        batch = batch.drop_columns(["text"])
+        yield pa.record_batch([*batch.columns, shingles], [*batch.schema.names, "shingles"]).filter(shingles.is_valid())
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
@@ -263,8 +265,9 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     ``component_id`` is the smallest ``doc_id`` reachable by links of similarity 0.8 or
     more, the row itself included.  A null, empty or blank text has no shingles and
     links with nothing.  A text of fewer than five words is one shingle.  Exact copies
-    share one set, which is compared once.  A repeated ``doc_id`` keeps its rows; a null
-    one gets the smallest other id of its component, or null.  Other columns are ignored.
+    share one set, which is compared once.  A repeated ``doc_id`` keeps its rows, each with
+    its own text.  A text that only rows without a ``doc_id`` hold links with its exact copies
+    alone; such rows get the smallest id of their component, or null.  Other columns are ignored.
     """
     spark = docs.sparkSession
     shared_dir(spark)

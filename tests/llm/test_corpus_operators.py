@@ -7,6 +7,7 @@ import base64
 import hashlib
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -54,6 +55,14 @@ def test_similar_groups_equal_brute_force(spark):
     assert ngram_join.similar_groups(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_repeated_ids_keep_their_own_texts(spark):
+    other = " ".join(f"else{i}" for i in range(60))
+    rows = [(5, COPY), (5, other), (5, other), (2, other + " more"), (9, COPY + " more"), (None, COPY), (None, "alone"), (7, None)]
+    found = ngram_join.similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    got = sorted(((r.doc_id, r.n_shingles, r.component_id) for r in found), key=str)
+    assert got == sorted([(5, 56, 5), (5, 56, 2), (5, 56, 2), (2, 57, 2), (9, 57, 5), (None, 56, 5), (None, 1, None), (7, 0, 7)], key=str)
+
+
 def test_components_of_a_path_and_a_star(spark):
     path = [(i, i + 1) for i in range(40)]
     edges = spark.createDataFrame([*path, *[(100, i) for i in range(101, 120)], (7, 7), (200, 200)], "a long, b long")
@@ -190,6 +199,19 @@ def test_personal_data_patterns_and_redaction(spark):
     assert [r.personal for r in rest] == [[], []] and [r.clean for r in rest] == [None, ""]
 
 
+def test_fixed_patterns_equal_plain_ones():
+    plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"}
+    rng = random.Random(6)
+    for _ in range(20_000):
+        text = "".join(rng.choices("a1.@% -", [3, 4, 5, 2, 1, 1, 1], k=rng.randrange(5, 30)))
+        got = personal_data.pattern_spans(text)
+        for kind, pattern in plain.items():
+            want = [m.span() for m in re.finditer(pattern, text) if kind == "email" or all(int(p) < 256 for p in m[0].split("."))]
+            assert [s[1:] for s in got if s[0] == kind] == want
+    long = "7" * 200_000 + " " + "a" * 200_000 + "@ " + "0" * 5_000 + "1.2.3.4"
+    assert [(k, long[b - 5: b]) for k, _, b in personal_data.pattern_spans(long)] == [("ip", "2.3.4")]
+
+
 def test_tagger_learns_labelled_windows():
     rng = random.Random(5)
     texts = [f"so {''.join(rng.choices('abcdef', k=rng.randrange(9)))} write to {rng.choice('xyz')}{rng.randrange(99)}@mail.example.com or not" for _ in range(300)]
