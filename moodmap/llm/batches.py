@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 #: Rows that a worker handles at once, and the bytes of text that end a slice early.
@@ -14,6 +15,19 @@ ROWS, BYTES = 1000, 1 << 20
 #: Words whose results a worker remembers before it lets go of those not used since, and their longest length.
 KNOWN_WORDS, KNOWN_LENGTH = 500_000, 100
 
+#: Bytes that Spark hands to a worker at once, whatever the length of the rows.
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches by bytes too, unless it has a limit of its own.
+
+    By default a batch holds thousands of rows, which for long texts takes gigabytes.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+
 
 def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
     """Parts of batches with few rows and, but for single long texts, little text."""

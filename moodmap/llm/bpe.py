@@ -26,7 +26,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodmap.llm.batches import Known, extended, lists, slices
+from moodmap.llm.batches import Known, bound_batches, extended, lists, slices
 
 
 def byte_letters() -> list[str]:
@@ -201,6 +201,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     to an empty text.  All rows and columns stay, but for earlier columns of these two names.
     The tokenizer file is read here and sent to the executors; its size is fixed.
     """
+    bound_batches(docs.sparkSession)
     docs = docs.drop("ids", "decoded")
     with open(tokenizer_file, encoding="utf-8") as file:
         contents = docs.sparkSession.sparkContext.broadcast(file.read())

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodmap.llm.batches import extended, slices
+from moodmap.llm.batches import bound_batches, extended, slices
 
 #: Characters of an item for each edit that it may differ by.
 CHARACTERS_PER_EDIT = 25
@@ -126,6 +126,7 @@ def mark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     texts hold nothing and are found nowhere; a repeated item counts once.  All rows and other
     columns stay.
     """
+    bound_batches(docs.sparkSession)
     spark = docs.sparkSession
     benchmark = benchmark.where("text IS NOT NULL").select(F.col("item_id").cast("long"), "text").distinct()
     passes = max(1, -(-benchmark.count() // ITEMS))

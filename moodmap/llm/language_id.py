@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodmap.llm.batches import extended, slices
+from moodmap.llm.batches import bound_batches, extended, slices
 
 #: Letter codes: 0 for all that is no letter, a to z, and shared codes for other letters.
 CODES = 64
@@ -69,6 +69,7 @@ def fit_profiles(texts: DataFrame) -> tuple[list[str], np.ndarray]:
     Counts the runs of all rows of ``texts`` (``text``, ``lang``); rows without a language
     or a letter add nothing.  The counts that reach the driver are at most 64**3 a language.
     """
+    bound_batches(texts.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
@@ -107,6 +108,7 @@ def identify(docs: DataFrame, profiles: tuple[list[str], np.ndarray]) -> DataFra
     A null text, one without a letter, or one that meets no profile is ``und`` with score 0.
     Equal cosines go to the language first in order.  All rows stay.
     """
+    bound_batches(docs.sparkSession)
     docs = docs.drop("lang_pred", "score")
     langs = profiles[0]
     table = docs.sparkSession.sparkContext.broadcast(profiles[1])

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodmap.llm.batches import bound_batches
 from moodmap.llm.components import components
 from moodmap.llm.shingles import mix, shingle_sets
 from moodmap.session import shared_dir
@@ -26,9 +27,11 @@ from moodmap.session import shared_dir
 #: Size bands end at these set sizes, each about 1.7 times the one before.
 BAND_ENDS = np.unique((4 * 1.7 ** np.arange(60)).astype(np.int64))
 #: Signatures that one task gathers before it hands them to the shuffle.
-FLUSH = 1 << 20
+FLUSH = 1 << 18
+#: Distinct sets that a task remembers having signed, so that copies are signed once.
+SIGNED = 100_000
 #: Bytes of text whose signatures one shuffle partition takes.
-PART_BYTES = 24 << 20
+PART_BYTES = 12 << 20
 #: Shingles compared together in one task; larger groups are compared block by block.
 BLOCK_SHINGLES = 4_000_000
 #: Up to this many ids (16 bytes each) are sent to every executor to pick texts.
@@ -106,7 +109,7 @@ def _sign(parts: int):
         count = 0
 
         def flush() -> Iterator[pa.RecordBatch]:
-            nonlocal held, count, seen
+            nonlocal held, count
             signed = np.concatenate([h[0] for h in held])
             offsets = np.cumsum([0] + [len(h[2]) for h in held])
             owner = np.concatenate([h[1] + o for h, o in zip(held, offsets, strict=False)])
@@ -123,7 +126,7 @@ def _sign(parts: int):
             yield pa.record_batch([pa.array([r[0] for r in rows], pa.int32())] + [
                 pa.array([r[i] for r in rows], pa.binary()) for i in (1, 2, 4, 5)],
                 ["part", "signed", "owner", "nodes", "least"])
-            held, seen, count = [], set(), 0
+            held, count = [], 0
 
         def take(sets: list[np.ndarray], keys: list[int]) -> None:
             nonlocal count
@@ -136,6 +139,8 @@ def _sign(parts: int):
             sets, keys, size = [], [], 0
             for shingles in shingle_sets(batch.column("text")):
                 if len(shingles) and (key := set_key(shingles)) not in seen:
+                    if len(seen) >= SIGNED:
+                        seen.clear()
                     seen.add(key)
                     sets.append(shingles)
                     keys.append(key)
@@ -203,12 +208,13 @@ def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     held, size = [], 0
     for batch in batches:
-        for _, signed, owner, nodes, least in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+        for row in zip(*batch.columns[1:], strict=True):
+            signed, owner, nodes, least = (value.as_py() for value in row)
             owner = np.frombuffer(owner, np.uint32)
             held.append((np.frombuffer(signed, np.uint64), np.frombuffer(nodes, np.int64)[owner],
                          np.frombuffer(least, np.int32)[owner].astype(np.int64)))
             size += len(owner)
-            if size > 4 * FLUSH:
+            if size > FLUSH:
                 yield pack(match(*map(np.concatenate, zip(*held, strict=True))))
                 held, size = [], 0
     if held:
@@ -269,6 +275,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     its own text.  A text that only rows without a ``doc_id`` hold links with its exact copies
     alone; such rows get the smallest id of their component, or null.  Other columns are ignored.
     """
+    bound_batches(docs.sparkSession)
     spark = docs.sparkSession
     shared_dir(spark)
     docs = docs.select("doc_id", "text")

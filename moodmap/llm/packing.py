@@ -20,7 +20,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 
-from moodmap.llm.batches import Known, lists, slices
+from moodmap.llm.batches import Known, bound_batches, lists, slices
 
 #: Tokens of a sequence, and tokens that a task packs together.
 LENGTH = 2048
@@ -116,6 +116,7 @@ def pack(docs: DataFrame, ranks_file: str, length: int = LENGTH) -> DataFrame:
     Joining a document's segments by offset gives its ids back.  Null and empty texts have
     no tokens and appear nowhere; other columns are ignored.
     """
+    bound_batches(docs.sparkSession)
     with open(ranks_file, "rb") as file:
         contents = docs.sparkSession.sparkContext.broadcast(file.read())
 

@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodmap.llm.batches import extended, slices
+from moodmap.llm.batches import bound_batches, extended, slices
 from moodmap.llm.secrets import span_counts, span_text
 
 KINDS = ("email", "ip", "card", "phone")
@@ -227,6 +227,7 @@ def _plausible(kind: str, text: str, start: int, end: int) -> bool:
 
 def fit_tagger(docs: DataFrame, sample: int = SAMPLE) -> Tagger:
     """Train on the windows of at most ``sample`` rows of ``docs`` (``doc_id``, ``text``)."""
+    bound_batches(docs.sparkSession)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -255,6 +256,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     Positions count code points of the whole ``text``, ends exclusive.  The model adds runs that
     touch no pattern's finding.  A null or empty text has none.  All rows and other columns stay.
     """
+    bound_batches(docs.sparkSession)
     docs = docs.drop("personal")
     kind_ = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("by_pattern", pa.bool_())]))
 

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodmap.llm.batches import extended, lists, slices
+from moodmap.llm.batches import bound_batches, extended, lists, slices
 from moodmap.llm.shingles import word_hashes
 
 #: Labelled documents of each label that a model is fitted on, at most; the choice is by hash.
@@ -148,6 +148,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Lin
     At most ``sample`` documents of each label take part, those first by a hash of their
     id; only their line features reach the driver.  Without labels every line scores alike.
     """
+    bound_batches(docs.sparkSession)
     labels = labels.where("quality IN (0, 1)").select("doc_id", "quality")
     chosen = [labels.where(F.col("quality") == q).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample) for q in (0, 1)]
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").select("quality", "text")
@@ -167,6 +168,7 @@ def score_quality(docs: DataFrame, field: LineField) -> DataFrame:
     Reads only ``text``, whole.  A null or empty text counts as one empty line.  All rows
     and other columns stay.
     """
+    bound_batches(docs.sparkSession)
     docs = docs.drop("score", "predicted")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodmap.llm.batches import lists
+from moodmap.llm.batches import bound_batches, lists
 from moodmap.llm.components import components
 from moodmap.llm.shingles import mix
 from moodmap.session import shared_dir
@@ -123,6 +123,7 @@ def vector_links(vectors: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
     nothing; neither do vectors of different lengths.  Rows that repeat a ``vec_id`` stay and
     count as rows.  Other columns are ignored.
     """
+    bound_batches(vectors.sparkSession)
     spark = vectors.sparkSession
     shared_dir(spark)
     described = vectors.select("vec_id", "embedding").mapInArrow(_describe, "vec_id long, node long, unit binary").checkpoint()
