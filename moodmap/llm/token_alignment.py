@@ -33,8 +33,10 @@ from moodmap.llm.batches import bound_batches, extended, lists, slices
 from moodmap.llm.bpe import byte_letters
 from moodmap.session import new_work_dir
 
-#: Parts whose alignment a worker remembers.
-KNOWN_PARTS = 300_000
+#: Parts whose alignment a worker remembers; as many earlier ones stay until they are not used again.
+KNOWN_PARTS = 200_000
+#: New parts that are encoded as one text: both tokenizers are slower on short and on very long ones.
+RUN = 200
 #: A pair of tokens is one number: the first tokenizer's id times this, plus the second one's.
 PAIR = 1 << 20
 _PARTS = re.compile(r"(?<=\S)(?=[ \n])")
@@ -74,6 +76,7 @@ class Aligner:
         self.written = [f"{i}{mark}" for tokens, marks in ((self.a_bytes, ",|"), (self.b_bytes, ",;"))
                         for mark in marks for i in range(len(tokens))]
         self.known: dict[str, Aligned | None] = {}
+        self.earlier: dict[str, Aligned | None] = {}
 
     def _ends_a(self, text: str, data: np.ndarray) -> tuple[np.ndarray, np.ndarray] | None:
         """Ids of the first tokenizer and the byte at which each ends; none if their bytes are not the text's."""
@@ -87,13 +90,12 @@ class Aligner:
 
     def _ends_b(self, text: str, data: np.ndarray) -> tuple[np.ndarray, np.ndarray] | None:
         """The same of the second tokenizer."""
-        pieces = self.b.encode(text, return_type="proto").pieces
-        ids = [p.id for p in pieces]
-        if b"".join(map(self.b_bytes.__getitem__, ids)) != data.tobytes():
+        spans = [(p.id, p.end) for p in self.b.encode(text, return_type="proto").pieces]
+        if b"".join([self.b_bytes[i] for i, _ in spans]) != data.tobytes():
             return None
-        ids, sizes = np.array(ids), np.array([p.end - p.begin for p in pieces])
-        within = sizes != self.b_size[ids]  # the bytes of a character outside the vocabulary share its surface
-        return ids, np.where(within, np.cumsum(self.b_size[ids]), np.array([p.end for p in pieces]))
+        ids, ends = np.array(spans).T
+        within = np.diff(ends, prepend=0) != self.b_size[ids]  # the bytes of a character outside the vocabulary share its span
+        return ids, np.where(within, np.cumsum(self.b_size[ids]), ends)
 
     def align(self, parts: list[str]) -> list[Aligned] | None:
         """Align consecutive parts of one text; none if a tokenizer does not give the text back unchanged."""
@@ -118,24 +120,25 @@ class Aligner:
                 for n_a, n_b, first, last, i, j in zip(np.diff(a_at).tolist(), np.diff(b_at).tolist(), link_at, link_at[1:],
                                                        word_at, word_at[1:], strict=False)]
 
-    def _learn(self, parts: list[str]) -> None:
-        """Remember the alignment of parts, together if they can follow each other in a text."""
+    def _learn(self, parts: set[str]) -> None:
+        """Remember the alignment of parts, in runs of those that can follow each other in a text."""
         joined = [p for p in parts if not p[-1].isspace() and _SPACE not in p]
-        found = self.align(joined) if joined else []
-        if found is None:
-            joined, found = [], []
-        self.known.update(zip(joined, found, strict=True))
-        for part in set(parts).difference(joined):
+        for k in range(0, len(joined), RUN):
+            run = joined[k: k + RUN]
+            self.known.update(zip(run, self.align(run) or (), strict=False))
+        for part in parts.difference(self.known):
             self.known[part] = (self.align([part]) or [None])[0]
 
     def texts(self, texts: list[str | None]) -> Iterator[Aligned | None]:
         """Align whole texts, each with a space before it."""
         parts = [_PARTS.split(" " + text) if text else [] for text in texts]
-        new = set().union(*parts).difference(self.known)
-        if len(self.known) + len(new) > KNOWN_PARTS:
-            self.known.clear()
-            new = set().union(*parts)
-        self._learn(list(new))
+        used = set().union(*parts)
+        if len(self.known) + len(used) > KNOWN_PARTS:
+            self.earlier, self.known = self.known, {}
+        missing = used.difference(self.known)
+        new = missing.difference(self.earlier)
+        self.known.update((part, self.earlier[part]) for part in missing - new)
+        self._learn(new)
         for text, own in zip(texts, parts, strict=True):
             found = list(map(self.known.__getitem__, own))
             if None in found:
