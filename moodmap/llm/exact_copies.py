@@ -21,8 +21,6 @@ from moodmap.session import shared_dir
 
 #: Bytes that the first pass splits by, and how many times more each further pass does.
 FIRST_BYTES, GROWTH = 64, 8
-#: Parts with several documents go to every executor up to this many bytes; more are joined by shuffle.
-BROADCAST_BYTES = 8 << 20
 _PART = ["part", "digit", "ended"]
 
 
@@ -51,11 +49,11 @@ def mark_copies(docs: DataFrame) -> DataFrame:
         parts = (split.groupBy(*_PART)
                  .agg(F.count(F.lit(1)).alias("group_size"), F.max("row.doc_id").alias("keep_id"))
                  .where("group_size > 1").withColumn("next", F.monotonically_increasing_id()).checkpoint())
-        size, open_ = parts.agg(F.sum(F.length("digit") + 40), F.count_if(~F.col("ended"))).first()
-        joined = split.join(F.broadcast(parts) if (size or 0) <= BROADCAST_BYTES else parts, _PART, "left")
-        marked = joined.select("row", F.when(F.col("next").isNotNull() & ~F.col("ended"), F.col("rest")).alias("rest"),
-                               F.col("next").alias("part"), F.coalesce("keep_id", "row.doc_id").alias("keep_id"),
-                               F.coalesce("group_size", F.lit(1)).alias("group_size"))
+        open_ = not parts.where("NOT ended").isEmpty()
+        # both sides are shuffled for this join alone, so Spark can deal a text with very many copies to several tasks
+        marked = split.join(parts, _PART, "left").select(
+            "row", F.when(F.col("next").isNotNull() & ~F.col("ended"), F.col("rest")).alias("rest"), F.col("next").alias("part"),
+            F.coalesce("keep_id", "row.doc_id").alias("keep_id"), F.coalesce("group_size", F.lit(1)).alias("group_size"))
         if open_:
             marked = marked.checkpoint()
         settled.append(marked.where("rest IS NULL").select("row", "keep_id", "group_size"))

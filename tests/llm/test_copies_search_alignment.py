@@ -43,9 +43,7 @@ def parquet_texts(spark, folder):
     return {r.doc_id: r.text for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
 
 
-@pytest.mark.parametrize("broadcast_bytes", [8 << 20, -1])
-def test_equal_texts_keep_their_largest_id(spark, tmp_path, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(exact_copies, "BROADCAST_BYTES", broadcast_bytes)
+def test_equal_texts_keep_their_largest_id(spark, tmp_path):
     save(table(spark, TEXTS), tmp_path, "documents")
     groups = {}
     for i, text in enumerate(TEXTS):
