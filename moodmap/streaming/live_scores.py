@@ -18,7 +18,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from moodmap.functions.labels import NEUTRAL, POSITIVE, encode_sentiment, extract_month, is_calendar_month
 from moodmap.operators import geo
 from moodmap.operators.regions import weighted_score
-from moodmap.streaming.jobs import with_trigger, add_to_totals, post_stream
+from moodmap.streaming.jobs import add_to_totals, post_stream, read_latest_counts, with_trigger
 
 PLACE = ["canton", "month", "happy", "neutral"]
 PLACE_SCHEMA = "canton string, month string, happy int, neutral int"
@@ -58,7 +58,8 @@ def region_scores_stream(spark: SparkSession, source_dir: str, gazetteer: DataFr
 
     def scored(totals: DataFrame) -> DataFrame:
         score = weighted_score(F.col("happy"), F.col("neutral"), F.col("total"))
-        return totals.where(F.col("total") > 0).withColumn("score", score)
+        # a region and month without posts stays in the table, so that a version always has rows
+        return totals.withColumn("score", score)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         summed = batch.groupBy("canton", "month").agg(*[F.sum(n).alias(n) for n in ("happy", "neutral", "total")])
@@ -67,3 +68,8 @@ def region_scores_stream(spark: SparkSession, source_dir: str, gazetteer: DataFr
     writer = (changes.writeStream.outputMode("update").foreachBatch(update)
               .option("checkpointLocation", checkpoint_dir))
     return with_trigger(writer, continuous).start()
+
+
+def read_region_scores(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The current scores of regions and months that have posts."""
+    return read_latest_counts(spark, table_dir).where("total > 0")

@@ -52,8 +52,8 @@ def silence_alerts_stream(spark: SparkSession, source_dir: str, gazetteer: DataF
     def update(batch: DataFrame, batch_id: int) -> None:
         seen = seen_times(geo.locate_by_tags(batch, gazetteer), hours)
         if batch_id:
-            seen = merge_seen(seen.unionByName(spark.read.parquet(os.path.join(out_dir, "seen", str(batch_id - 1)))))
-        stored = os.path.join(out_dir, "seen", str(batch_id))
+            seen = merge_seen(seen.unionByName(spark.read.parquet(os.path.join(out_dir, "seen", f"version={batch_id - 1}"))))
+        stored = os.path.join(out_dir, "seen", f"version={batch_id}")
         seen.write.mode("overwrite").parquet(stored)
         silences(spark.read.parquet(stored), hours).write.mode("overwrite").parquet(os.path.join(out_dir, "alerts", f"version={batch_id}"))
 
@@ -61,6 +61,7 @@ def silence_alerts_stream(spark: SparkSession, source_dir: str, gazetteer: DataF
     return with_trigger(writer.option("checkpointLocation", checkpoint_dir), continuous).start()
 
 
-def read_alerts(spark: SparkSession, out_dir: str, version: int) -> DataFrame:
-    """The alerts as they stood after an increment."""
-    return spark.read.parquet(os.path.join(out_dir, "alerts", f"version={version}"))
+def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The alerts as they stand after the newest increment, which may have none."""
+    newest = spark.read.parquet(os.path.join(out_dir, "seen")).agg(F.max("version")).first()[0]
+    return spark.read.parquet(os.path.join(out_dir, "alerts", f"version={newest}"))

@@ -25,7 +25,7 @@ def test_newer_snapshots_withdraw_what_older_ones_counted(spark):
         stamped.select(*RAW_POST_SCHEMA.names).write.mode("append").parquet(source)
         jobs.run_available(live_scores.region_scores_stream(spark, source, names, scores, progress, 10))
         return {(r.canton, r.month): (r.happy, r.neutral, r.total, round(r.score, 9))
-                for r in jobs.read_latest_counts(spark, scores).collect()}
+                for r in live_scores.read_region_scores(spark, scores).collect()}
 
     assert arrive((1, 5, "POSITIVE", "lake", "04"), (2, 5, "NEGATIVE", "Lake", "04"), (3, 5, "NEUTRAL", "sky", "04")) \
         == {("ZH", "04"): (1, 0, 2, 0.35)}
@@ -34,3 +34,6 @@ def test_newer_snapshots_withdraw_what_older_ones_counted(spark):
         == {("ZH", "04"): (0, 0, 1, 0.0), ("VD", "05"): (0, 2, 2, 0.3)}
     # The last post of a month loses its label; a month outside the calendar counts nowhere.
     assert arrive((2, 9, None, "lake", "04"), (1, 9, "POSITIVE", "vines", "13")) == {("VD", "05"): (0, 1, 1, 0.3)}
+    # When the only post left is withdrawn nothing counts, and it counts once when it comes back.
+    assert arrive((3, 10, None, "vines", "05"), (1, 10, None, "vines", "05")) == {}
+    assert arrive((3, 11, "POSITIVE", "vines", "05")) == {("VD", "05"): (1, 0, 1, 0.7)}
