@@ -1,8 +1,8 @@
 """Documents that hold benchmark items, allowing for small edits.
 
 Text and items are compared as lower-case words with single spaces.  An item may differ by
-one edit in every 25 characters.  It is cut into one piece more than its edits: whatever
-they hit, one piece stays whole.  One pass over a document finds all exact pieces, and
+one edit in every 25 characters, so a shorter one is found word for word.  It is cut into one
+piece more than its edits: whatever they hit, one piece stays whole.  One pass over a document finds all exact pieces, and
 around each the bit-parallel edit distance (Myers, 1999) decides.
 """
 
@@ -14,6 +14,7 @@ from functools import lru_cache
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,11 +22,12 @@ from moodmap.llm.batches import bound_batches, extended, slices
 
 #: Characters of an item for each edit that it may differ by.
 CHARACTERS_PER_EDIT = 25
-#: An item with fewer words is too common to be searched for; it must be the whole text.
-LEAST_WORDS = 5
 #: Items searched for in one pass over the documents; more take further passes.
 ITEMS = 20_000
 
+#: Letters of scripts that put no spaces between words: an item may begin or end beside them.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+_INNER_ENDS = regex.compile(rf"^ (?={_UNSPACED})|(?<={_UNSPACED}) $")
 _TABLE = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 
 
@@ -65,16 +67,12 @@ class Items:
     """Pieces of all items of one pass, ready to be searched for."""
 
     def __init__(self, items: tuple[tuple[int, str], ...]) -> None:
-        self.whole: dict[bytes, list[int]] = {}
         self.items: list[tuple[int, str, int, int]] = []
         pieces: dict[str, list[tuple[int, int]]] = {}
         for item_id, text in items:
-            plain = normal_bytes(text)
-            if plain.count(b" ") - 1 < LEAST_WORDS:
-                if plain.strip():
-                    self.whole.setdefault(plain, []).append(item_id)
+            item = _INNER_ENDS.sub("", normal_bytes(text).decode("utf-8", "replace"))
+            if not item.strip():
                 continue
-            item = plain.decode("utf-8", "replace")
             edits = len(item) // CHARACTERS_PER_EDIT
             cuts = np.linspace(0, len(item), edits + 2).astype(int)
             for a, b in zip(cuts[:-1], cuts[1:], strict=True):
@@ -93,7 +91,7 @@ class Items:
         if not text:
             return {}
         data = normal_bytes(text)
-        found = dict.fromkeys(self.whole.get(data, ()), 0)
+        found: dict[int, int] = {}
         if not self.items:
             return found
         tried = set()

@@ -11,6 +11,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from moodmap.llm import (bpe, components, decontaminate, language_id, ngram_join, packing, personal_data,
                          quality, secrets, vector_join, warc)
@@ -123,7 +124,44 @@ def test_benchmark_items_with_few_edits_are_found(spark):
     texts = [item, "before " + edited.upper() + " after", far, "", None, item[:40], "x " * 5000 + item]
     benchmark = spark.createDataFrame([(1, item), (2, None), (3, ""), (4, "Old tower!"), (1, item)], "item_id long, text string")
     got = {(r.doc_id, i.item_id, i.edits) for r in decontaminate.mark_items(documents(spark, texts), benchmark).collect() for i in r["items"]}
-    assert got == {(0, 1, 0), (1, 1, 2), (6, 1, 0)}
+    assert got == {(0, 1, 0), (1, 1, 2), (6, 1, 0), (0, 4, 0), (1, 4, 0), (6, 4, 0)}
+
+
+def test_short_and_unspaced_items_are_found_within_texts():
+    chinese = "机器学习模型在训练数据中见过测试题目时会给出虚高的分数因此必须先把这些题目从语料里删除干净才行"
+    search = decontaminate.Items(((1, "Paris"), (2, chinese), (3, "猫"), (4, "what is it?"), (5, "...")))
+    assert search.find("They met in PARIS, once") == {1: 0} and search.find("parisian") == {}
+    assert search.find("前面的话" + chinese + "后面的话") == {2: 0}
+    assert search.find("前面" + chinese[:20] + "狗" + chinese[21:] + "后面") == {2: 1}
+    assert search.find("黑猫警长 says: What is it") == {3: 0, 4: 0} and search.find("what is item") == {}
+
+
+def fewest_edits(item, text):
+    """Edit distance of an item to the part of a text that is nearest, cell by cell."""
+    row = [0] * (len(text) + 1)
+    for i, c in enumerate(item, 1):
+        last, row[0] = row[0], i
+        for j, d in enumerate(text, 1):
+            last, row[j] = row[j], min(last + (c != d), row[j] + 1, row[j - 1] + 1)
+    return min(row)
+
+
+def test_found_items_equal_brute_force_edit_distances():
+    rng = random.Random(6)
+    words = ["sun", "sea", "moon", "tree", "ärger", "a", "stone"]
+    items = [" ".join(rng.choices(words, k=rng.choice([1, 2, 5, 12, 20]))) for _ in range(25)]
+    search = decontaminate.Items(tuple(enumerate(items)))
+    hits = 0
+    for _ in range(60):
+        text = list(" ".join([*rng.choices(words, k=4), rng.choice(items), *rng.choices(words, k=4)]))
+        for _ in range(rng.randrange(5)):
+            text[rng.randrange(len(text))] = rng.choice(["", "x", "ö", "aa"])
+        plain = decontaminate.normal_bytes("".join(text)).decode()
+        edits = {i: fewest_edits(f" {item} ", plain) for i, item in enumerate(items)}
+        want = {i: n for i, n in edits.items() if n <= (len(items[i]) + 2) // decontaminate.CHARACTERS_PER_EDIT}
+        assert search.find("".join(text)) == want
+        hits += sum(n > 0 for n in want.values())
+    assert hits > 5
 
 
 def test_archives_refer_equal_payloads_to_one_response(spark):
@@ -233,3 +271,16 @@ def test_pipeline_stages_keep_the_documents_columns(spark, data_root, table):
     rows = pipeline.run(spark, f"{data_root}/{table}")
     assert rows.columns == [*docs.columns, "ids", "decoded"]
     assert 0 < rows.count() < docs.count()
+
+
+def test_pipeline_stages_leave_further_columns_alone(spark, data_root):
+    pipeline = pytest.importorskip("corpus_pipeline")
+    folder = f"{data_root}/sf0.001"
+    names = ["score", "predicted", "items", "personal"]
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    docs = docs.select(*[F.concat(F.lit(n), F.col("doc_id")).alias(n) for n in names], "*")
+    for _, stage in pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, folder)
+        assert kept.columns == docs.columns
+        rows = kept.select("doc_id", *names).collect()
+        assert rows and all(tuple(r)[1:] == tuple(f"{n}{r.doc_id}" for n in names) for r in rows)
