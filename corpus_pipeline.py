@@ -14,10 +14,19 @@ from moodmap.llm import bpe, decontaminate, ngram_join, personal_data, quality
 from moodmap.session import new_work_dir
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """``docs`` with all columns but the text in one, which no operator replaces."""
+    return docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("row"))
+
+
+def _unpacked(found: DataFrame, columns: list[str]) -> DataFrame:
+    return found.select(*[F.col("text") if c == "text" else F.col("row").getField(c).alias(c) for c in columns])
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents whose lines read as junk."""
     field = quality.fit_quality(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
-    return quality.score_quality(docs, field).where("predicted = 1").select(*docs.columns)
+    return _unpacked(quality.score_quality(_packed(docs), field).where("predicted = 1"), docs.columns)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -27,14 +36,14 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    marked = decontaminate.mark_items(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
-    return marked.where(F.size("items") == 0).select(*docs.columns)
+    marked = decontaminate.mark_items(_packed(docs), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+    return _unpacked(marked.where(F.size("items") == 0), docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace personal data by its kind and restate the text's length."""
-    found = personal_data.find_personal_data(docs, personal_data.fit_tagger(docs))
-    found = found.withColumn("text", personal_data.redacted("text", "personal"))
+    found = personal_data.find_personal_data(_packed(docs), personal_data.fit_tagger(docs))
+    found = _unpacked(found.withColumn("text", personal_data.redacted("text", "personal")), docs.columns)
     return found.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
