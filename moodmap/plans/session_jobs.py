@@ -17,7 +17,7 @@ from moodmap.operators.sentiment import fit_sentiment
 from moodmap.plans import inputs
 from moodmap.plans.stages import (StagePaths, clean_stage, complete_labels, locate_stage,
                                   training_rows)
-from moodmap.session import new_work_dir
+from moodmap.session import new_work_dir, shared_dir
 from moodmap.sources.posts import POST_COLUMNS
 
 
@@ -35,8 +35,9 @@ def english_by_detection(clean: DataFrame) -> DataFrame:
 
 
 def detected_english_posts(spark: SparkSession, folder: str) -> DataFrame:
-    """Unlabelled clean posts whose caption is detected as English."""
-    return english_by_detection(inputs.clean(spark, folder))
+    """Unlabelled clean posts whose caption is detected as English; captions are cleaned once for all passes."""
+    shared_dir(spark)
+    return english_by_detection(inputs.clean(spark, folder).checkpoint())
 
 
 def single_session_run(spark: SparkSession, folder: str) -> DataFrame:
