@@ -38,7 +38,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = LEAST_BYTES
     """Write a record for every row of ``pages`` (``page_id``, ``url``, ``html``) to ``folder``.
 
     Of equal payloads of at least ``least_bytes`` the row with the largest ``page_id`` is the
-    response; a repeat of that very row is one as well.  A null ``html`` is an empty payload,
+    response; a repeat of that very row is one as well, and so is a row without ``page_id``.  A null ``html`` is an empty payload,
     a null ``url`` an empty target; line breaks in a target are written as ``%0A`` and
     ``%0D``.  Other columns are ignored.
     """
@@ -51,7 +51,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = LEAST_BYTES
     block = F.when(revisit, "").otherwise(F.col("payload"))
     header = F.concat_ws(
         "\r\n", F.lit("WARC/1.1"), F.concat(F.lit("WARC-Type: "), F.when(revisit, "revisit").otherwise("response")),
-        F.concat(F.lit("WARC-Record-ID: <urn:page:"), F.col("page_id"), F.lit(">")),
+        F.concat(F.lit("WARC-Record-ID: <urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("none")), F.lit(">")),
         F.concat(F.lit("WARC-Target-URI: "), F.col("url")),
         F.concat(F.lit("WARC-Date: "), F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col("digest")),
@@ -111,7 +111,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                 rows = []
                 for fields, block in _records(data.as_py()):
                     page, other = (re.search(r"-?\d+(?=>)", fields.get(name, "")) for name in ("WARC-Record-ID", "WARC-Refers-To"))
-                    rows.append({"page_id": int(page[0]), "url": fields["WARC-Target-URI"], "record_type": fields["WARC-Type"],
+                    rows.append({"page_id": int(page[0]) if page else None, "url": fields["WARC-Target-URI"], "record_type": fields["WARC-Type"],
                                  "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:"),
                                  "refers_to": int(other[0]) if other else None, "own_bytes": len(block)})
                 yield pa.RecordBatch.from_pylist(rows, schema)

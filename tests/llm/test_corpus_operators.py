@@ -175,6 +175,13 @@ def test_archives_refer_equal_payloads_to_one_response(spark):
                    for p, h in full.items()}
 
 
+def test_archives_take_pages_without_an_id(spark):
+    folder = new_work_dir(spark, "test-archives")
+    warc.write_archives(spark.createDataFrame([(None, "u", "same"), (2, "u", "same"), (None, None, None)], "page_id long, url string, html string"), folder)
+    got = {(r.page_id, r.record_type, r.refers_to, r.payload_bytes) for r in warc.read_archives(spark, folder).collect()}
+    assert got == {(None, "response", None, 4), (2, "response", None, 4), (None, "response", None, 0)}
+
+
 def test_vector_links_find_planted_copies(spark):
     rng = np.random.RandomState(3)
     base = rng.randn(300, 16)
