@@ -6,7 +6,7 @@ ninth of their joint size.  In every size band the shingle domain is divided int
 groups of three parts, and each set signs every choice of two parts of each group.
 Whatever the few differences hit, similar sets share a known least number of
 signatures.  A set that shares fewer has no partner; the others meet through the
-signatures that this bound cannot spare, and their whole sets are then compared.
+signatures that this bound cannot spare, and the whole sets of those that met are then compared.
 No link is estimated and no bucket is capped.
 """
 
@@ -34,6 +34,8 @@ SIGNED = 100_000
 PART_BYTES = 12 << 20
 #: Shingles compared together in one task; larger groups are compared block by block.
 BLOCK_SHINGLES = 4_000_000
+#: Shingles that a set is compared with at once.
+COMPARED = 1_000_000
 #: Up to this many ids (16 bytes each) are sent to every executor to pick texts.
 BROADCAST_IDS = 1_000_000
 
@@ -221,37 +223,78 @@ def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pack(match(*map(np.concatenate, zip(*held, strict=True))))
 
 
-def link_forest(sets: list[np.ndarray]) -> np.ndarray:
-    """For each set the index of the first set it is connected to by links, itself included."""
+def _runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions of several runs, one after the other."""
+    ends = np.cumsum(lengths)
+    return np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
+
+
+class _Meetings:
+    """Which sets share a signature."""
+
+    def __init__(self, signed: list[np.ndarray]) -> None:
+        self.ends = np.cumsum([len(s) for s in signed])
+        self.begins = self.ends - [len(s) for s in signed]
+        self.signs = np.unique(np.concatenate(signed), return_inverse=True)[1]
+        self.sizes = np.bincount(self.signs)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.holders = np.repeat(np.arange(len(signed)), self.ends - self.begins)[np.argsort(self.signs, kind="stable")]
+
+    def effort(self, at: int) -> int:
+        return int(self.sizes[self.signs[self.begins[at]: self.ends[at]]].sum())
+
+    def of(self, at: int, open_: np.ndarray) -> np.ndarray:
+        """The open sets that meet a set."""
+        own = self.signs[self.begins[at]: self.ends[at]]
+        met = np.zeros(len(open_), bool)
+        met[self.holders[_runs(self.starts[own], self.sizes[own])]] = True
+        return np.flatnonzero(met & open_)
+
+
+def link_forest(sets: list[np.ndarray], signed: list[np.ndarray] | None = None) -> np.ndarray:
+    """For each set the index of the first set it is connected to by links, itself included.
+
+    With ``signed``, signatures of which similar sets share at least one, a set is compared with those
+    it meets, or with all that have no group yet where that is less work, as among many near copies.
+    """
     root = np.full(len(sets), -1)
-    sizes = np.array([len(s) for s in sets])
+    sizes = np.array([len(s) for s in sets], np.int64)
     ids = np.unique(np.concatenate(sets), return_inverse=True)[1] if sets else np.zeros(0, int)
-    ends = np.cumsum(sizes)
+    begins = np.cumsum(sizes) - sizes
     mark = np.zeros(ids.max(initial=-1) + 1, np.int32)
-    open_ = np.arange(len(sets))
-    while len(open_):
-        start, open_ = open_[0], open_[1:]
-        root[start] = start
+    meetings = _Meetings(signed) if signed else None
+    open_, left = np.ones(len(sets), bool), int(sizes.sum())
+    for start in range(len(sets)):
+        if not open_[start]:
+            continue
+        root[start], open_[start], left = start, False, left - int(sizes[start])
         queue = [start]
-        rest = np.concatenate([ids[ends[i] - sizes[i]: ends[i]] for i in open_]) if len(open_) else ids[:0]
-        while queue and len(open_):
+        while queue and left:
             at = queue.pop()
-            mine = ids[ends[at] - sizes[at]: ends[at]]
+            near = meetings.of(at, open_) if meetings and meetings.effort(at) < left else np.flatnonzero(open_)
+            near = near[(5 * sizes[near] >= 4 * sizes[at]) & (4 * sizes[near] <= 5 * sizes[at])]
+            mine = ids[begins[at]: begins[at] + sizes[at]]
             mark[mine] = 1
-            both = np.add.reduceat(mark[rest], np.r_[0, np.cumsum(sizes[open_])[:-1]])
+            for some in np.split(near, np.flatnonzero(np.diff(np.cumsum(sizes[near]) // COMPARED)) + 1):
+                if len(some):
+                    both = np.add.reduceat(mark[ids[_runs(begins[some], sizes[some])]], np.cumsum(sizes[some]) - sizes[some])
+                    hit = some[100 * both >= 80 * (sizes[at] + sizes[some] - both)]
+                    root[hit], open_[hit], left = start, False, left - int(sizes[hit].sum())
+                    queue.extend(hit.tolist())
             mark[mine] = 0
-            hit = 100 * both >= 80 * (sizes[at] + sizes[open_] - both)
-            if hit.any():
-                root[open_[hit]] = start
-                queue.extend(open_[hit].tolist())
-                rest = rest[np.repeat(~hit, sizes[open_])]
-                open_ = open_[~hit]
     return root
 
 
 def _compare(table: pa.Table) -> pa.Table:
+    """Links among the sets of a group, whose rows hold either a set or some of its signatures."""
+    signed: dict[int, list[np.ndarray]] = {}
+    with_signatures = table.filter(table.column("signed").is_valid())
+    for node, some in zip(with_signatures.column("node").to_pylist(), with_signatures.column("signed"), strict=True):
+        signed.setdefault(node, []).append(some.values.to_numpy())
+    table = table.filter(table.column("shingles").is_valid())
     nodes = table.column("node").to_numpy()
-    root = link_forest([np.frombuffer(s, np.uint64) for s in table.column("shingles").to_pylist()])
+    root = link_forest([np.frombuffer(s, np.uint64) for s in table.column("shingles").to_pylist()],
+                       [np.concatenate(signed[node]) for node in nodes.tolist()])
     linked = np.flatnonzero(root != np.arange(len(nodes)))
     return pa.table({"src": nodes[linked], "dst": nodes[root[linked]]})
 
@@ -286,10 +329,11 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     shared = (docs.mapInArrow(_sign(parts), "part int, signed binary, owner binary, nodes binary, least binary")
               .repartition(parts, "part").mapInArrow(_match, "node long, least int, signed array<long>"))
     # of a set's shared signatures all but (least - 1) are enough to meet every similar set
-    meeting = (shared.groupBy("node", "least").agg(F.flatten(F.collect_list("signed")).alias("signed"))
-               .where("size(signed) >= least")
-               .select("node", F.explode(F.expr("slice(sort_array(transform(signed, s -> struct(s < 0 AS none, s))), 1, size(signed) - least + 1).s")).alias("signed"))
-               .checkpoint())
+    signed = (shared.groupBy("node", "least").agg(F.flatten(F.collect_list("signed")).alias("signed"))
+              .where("size(signed) >= least")
+              .select("node", F.expr("slice(sort_array(transform(signed, s -> struct(s < 0 AS none, s))), 1, size(signed) - least + 1).s").alias("signed"))
+              .checkpoint())
+    meeting = signed.select("node", F.explode("signed").alias("signed"))
     first = meeting.groupBy("signed").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first != last")
     clusters = components(meeting.join(first, "signed").select("node", "first")).checkpoint()
 
@@ -301,9 +345,11 @@ def similar_groups(docs: DataFrame) -> DataFrame:
               .select("doc_id", "node", "component", "blocks", F.expr("int(pmod(xxhash64(node), blocks))").alias("block")).checkpoint())
     small = picked.count() <= BROADCAST_IDS
     texts = docs.join(F.broadcast(picked) if small else picked, "doc_id")
-    edges = (texts.mapInArrow(_sets, "doc_id long, node long, component long, blocks int, block int, shingles binary")
-             .select("component", "node", "shingles", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-             .select("component", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b"), "node", "shingles")
+    sets = texts.mapInArrow(_sets, "doc_id long, node long, component long, blocks int, block int, shingles binary")
+    met = signed.join(picked, "node").select("component", "node", "blocks", "block", F.lit(None).cast("binary").alias("shingles"), "signed")
+    edges = (sets.select("component", "node", "blocks", "block", "shingles", F.lit(None).cast("array<long>").alias("signed")).union(met)
+             .select("component", "node", "shingles", "signed", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+             .select("component", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b"), "node", "shingles", "signed")
              .groupBy("component", "a", "b").applyInArrow(_compare, "src long, dst long"))
     links = components(edges)
 

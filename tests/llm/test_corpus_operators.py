@@ -56,6 +56,21 @@ def test_similar_groups_equal_brute_force(spark):
     assert ngram_join.similar_groups(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_sets_are_compared_only_with_those_they_meet(monkeypatch):
+    rng = np.random.RandomState(3)
+    sets = [np.sort(rng.randint(0, 2**62, 300).astype(np.uint64)) for _ in range(300)]
+    sets += [np.sort(np.r_[s[i % 9:], s[:5] + np.uint64(1)]) for i, s in enumerate(sets[:40])]
+    signed = []
+    for s in sets:
+        found, owner, _, least = ngram_join.signatures([s])
+        signed.append(np.concatenate([np.sort(found[owner == i])[: (owner == i).sum() - n + 1] for i, n in enumerate(least)]))
+    compared, runs = [], ngram_join._runs
+    monkeypatch.setattr(ngram_join, "_runs", lambda starts, lengths: compared.append(lengths.sum()) or runs(starts, lengths))
+    root = ngram_join.link_forest(sets, signed)
+    assert root.tolist() == [*range(300), *range(40)]
+    assert sum(compared) < 10 * sum(map(len, signed))
+
+
 def test_repeated_ids_keep_their_own_texts(spark):
     other = " ".join(f"else{i}" for i in range(60))
     rows = [(5, COPY), (5, other), (5, other), (2, other + " more"), (9, COPY + " more"), (None, COPY), (None, "alone"), (7, None)]
