@@ -191,6 +191,14 @@ def test_coordinated_accounts(spark, posts):
     assert set(map(tuple, coordination.coordinated_accounts(table).collect())) == want
 
 
+def test_posts_with_very_many_tags_agree_once(spark):
+    # Made-up posts: sending each out for every two of its tags would take 500,000 rows with all tags each.
+    tags = [f"t{i:04}" for i in range(1000)]
+    rows = [(1, "a", 0, tags), (2, "b", 5, tags[1:]), (3, "c", 5, ["t0007", "x"]), (4, "d", 5, ["t0007", "t0999"])]
+    posts = spark.createDataFrame(rows, "post_id long, author string, at long, tags array<string>")
+    assert {tuple(r) for r in coordination.agreeing_pairs(posts, 10).collect()} == {("a", "b", 1), ("a", "d", 1), ("b", "d", 1)}
+
+
 def test_tag_rules(spark, posts):
     rows, table = posts
     sets = [s for r in rows if (s := lowered(r[4]))]
