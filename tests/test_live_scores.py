@@ -37,3 +37,13 @@ def test_newer_snapshots_withdraw_what_older_ones_counted(spark):
     # When the only post left is withdrawn nothing counts, and it counts once when it comes back.
     assert arrive((3, 10, None, "vines", "05"), (1, 10, None, "vines", "05")) == {}
     assert arrive((3, 11, "POSITIVE", "vines", "05")) == {("VD", "05"): (1, 0, 1, 0.7)}
+
+
+def test_moves_of_many_posts_are_found_without_a_call_for_each(spark):
+    place = "struct<at: bigint, canton: string, month: string, happy: int, neutral: int>"
+    places = spark.range(5000).select(F.col("id").alias("post_id"), F.expr(f"cast(struct(id % 3, 'ZH', '04', 1, 0) AS {place})").alias("now"))
+    stored = spark.range(0, 5000, 2).select(F.col("id").alias("post_id"), F.expr(f"cast(struct(1, 'VD', '05', 0, 1) AS {place})").alias("now"))
+    found = live_scores.moves(places, stored)
+    assert "Pandas" not in found._jdf.queryExecution().toString()
+    assert {r.post_id: r.before and r.before.canton for r in found.collect()} == {
+        i: None if i % 2 else "VD" for i in range(5000) if i % 2 or i % 3 == 2}
