@@ -31,7 +31,9 @@ WORD = r"[\p{L}\p{N}_]"
 
 # Link-like spans: optional scheme, optional "www" plus any character, then
 # word.word with optional /path parts and a trailing slash.
-URL_PATTERN = rf"(?:https?://)?(?:www[\s\S])?{WORD}+\.{WORD}+(?:/{WORD}+)*/?"
+URL_PATTERN = rf"(?:https?://)?(?:www[\s\S])?{WORD}++\.{WORD}+(?:/{WORD}+)*/?"
+# What every link-like span holds; captions without it are left alone.
+URL_DOT = rf"\.{WORD}"
 
 # Start of a token worth keeping: an ASCII emoticon (":smile:", "<3"-like,
 # ":)"-like) followed by end or sentence punctuation, or a lower-case word of
@@ -64,7 +66,7 @@ def strip_mentions_hashtags(c: Column) -> Column:
 
 def remove_urls(c: Column) -> Column:
     """Replace each link-like span (leftmost, non-overlapping) by one space."""
-    return F.regexp_replace(c, URL_PATTERN, " ")
+    return F.when(c.rlike(URL_DOT), F.regexp_replace(c, URL_PATTERN, " ")).otherwise(c)
 
 
 def remove_stopwords(c: Column, stops: list[str]) -> Column:
@@ -88,11 +90,14 @@ def normalize_punctuation(c: Column) -> Column:
 
 
 def filter_tokens(c: Column, stops: list[str]) -> Column:
-    """Step 4: stop words out, word/emoticon tokens in, punctuation normalised."""
+    """Step 4: stop words out, word/emoticon tokens in, punctuation normalised.
+
+    The steps before leave no white space but plain spaces.  Punctuation is normalised in the
+    joined caption, where a token's trailing colon is the one before a space or the end.
+    """
     stop_set = [F.lit(w) for w in stops]
-    kept = F.filter(split_words(c),
-                    lambda t: ~t.isin(*stop_set) & t.rlike(KEEP_PATTERN))
-    return join_words(F.transform(kept, normalize_token))
+    kept = F.filter(F.split(c, " "), lambda t: ~t.isin(*stop_set) & t.rlike(KEEP_PATTERN))
+    return F.regexp_replace(F.regexp_replace(join_words(kept), r":(?= |\z)", ""), PUNCTUATION_RUN, " ")
 
 
 def min_length_gate(c: Column) -> Column:
@@ -102,10 +107,15 @@ def min_length_gate(c: Column) -> Column:
 
 def cleaning_steps(stops: list[str]) -> list:
     """The five cleaning rules, in order, as successive column rewrites."""
-    return ([strip_mentions_hashtags] + accent_steps() + [remove_urls]
+    return ([strip_mentions_hashtags] + [_beyond_ascii(step) for step in accent_steps()] + [remove_urls]
             + [lambda c: filter_tokens(c, stops), min_length_gate])
 
 
+def _beyond_ascii(step):
+    """A step that leaves captions of ASCII characters alone, which have as many bytes as characters."""
+    return lambda c: F.when(F.octet_length(c) > F.length(c), step(c)).otherwise(c)
+
+
 def apply_steps(df: DataFrame, column: str, steps: list) -> DataFrame:
     """Rewrite ``column`` with each step in turn, one projection per step.
 

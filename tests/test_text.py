@@ -100,3 +100,10 @@ def test_cleaning_chain_evaluated_once(spark):
     plan = clean_posts(df, STOPS)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("https?://") == 1
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_punctuation_of_a_joined_caption_equals_that_of_its_tokens(spark):
+    tokens = ["foo:.", "bar::", "baz:", ":smile:", "end.:", "a/b_c::!", "fine"]
+    rows = spark.createDataFrame([(" ".join(tokens[i:] + tokens[:i]),) for i in range(len(tokens))], "text string")
+    by_token = F.array_join(F.transform(F.filter(F.split("text", " "), lambda t: t.rlike(tx.KEEP_PATTERN)), tx.normalize_token), " ")
+    assert rows.where(~tx.filter_tokens(F.col("text"), ["none"]).eqNullSafe(by_token)).count() == 0
