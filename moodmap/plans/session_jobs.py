@@ -47,7 +47,8 @@ def single_session_run(spark: SparkSession, folder: str) -> DataFrame:
     clean = clean_stage(inputs.posts(spark, folder), inputs.stops(spark, folder), paths)
     split = evaluation.train_test_split(training_rows(clean))
     model = fit_sentiment(split.where(F.col("part") == "train"))
-    scored = complete_labels(clean, model, to_score=english_by_detection(clean))
+    # scoring reads its posts twice
+    scored = complete_labels(clean, model, to_score=english_by_detection(clean).checkpoint())
     scored.write.mode("overwrite").parquet(paths.scored)
     scored = spark.read.parquet(paths.scored)
     located = locate_stage(scored, inputs.gazetteer(spark, folder), paths)
