@@ -214,6 +214,15 @@ def test_tag_rules(spark, posts):
         close(tag_rules.tag_rules(table, support).collect(), want)
 
 
+def test_frequent_sets_grow_only_from_frequent_tags(spark):
+    rng = random.Random(8)
+    sets = [rng.sample("abcdefgh", rng.randrange(1, 7)) + [f"rare{i}"] for i in range(300)]
+    count = Counter(c for s in sets for k in range(1, 8) for c in itertools.combinations(sorted(s), k))
+    found = tag_rules.frequent_sets(spark.createDataFrame([(s,) for s in sets], "items array<string>"), 20).collect()
+    assert {tuple(r.tags): r.freq for r in found} == {tags: n for tags, n in count.items() if n >= 20}
+    assert len(found) == len({tuple(r.tags) for r in found})
+
+
 def test_account_routes(spark, posts):
     rows, table = posts
     by_author = defaultdict(list)
