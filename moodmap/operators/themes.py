@@ -30,10 +30,11 @@ def caption_themes(posts: DataFrame, themes: int = 10, words: int = 8, seed: int
     counted = counter.transform(tokens).select("label", "month", "counts").checkpoint()
     share = min(1.0, PORTION / max(1, counted.count()))
     model = LDA(k=themes, optimizer="online", maxIter=STEPS, subsamplingRate=share, seed=seed, featuresCol="counts").fit(counted)
-    weights = vector_to_array("topicDistribution")
-    theme = (F.array_position(weights, F.array_max(weights)) - 1).cast("int")
+    # as a generator's row, else each mention of the weights would find them once more
+    weighed = model.transform(counted).select("label", "month", F.explode(F.array(vector_to_array("topicDistribution"))).alias("weights"))
+    theme = (F.array_position("weights", F.array_max("weights")) - 1).cast("int")
     label = F.col("label")
-    monthly = (model.transform(counted).where(F.array_max(weights) > 0).select(theme.alias("theme"), "month", "label").groupBy("theme", "month")
+    monthly = (weighed.where(F.array_max("weights") > 0).select(theme.alias("theme"), "month", "label").groupBy("theme", "month")
                .agg(F.count(F.lit(1)).alias("posts"), F.count("label").alias("labelled"),
                     F.count_if(label == POSITIVE).alias("happy"), F.count_if(label == NEUTRAL).alias("neutral")))
     names = [(r["topic"], [counter.vocabulary[i] for i in r["termIndices"]]) for r in model.describeTopics(words).collect()]
