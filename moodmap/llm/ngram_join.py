@@ -6,7 +6,8 @@ ninth of their joint size.  In every size band the shingle domain is divided int
 groups of three parts, and each set signs every choice of two parts of each group.
 Whatever the few differences hit, similar sets share a known least number of
 signatures.  A set that shares fewer has no partner; the others meet through the
-signatures that this bound cannot spare, and the whole sets of those that met are then compared.
+signatures that this bound cannot spare.  Sets that meet but differ in more places of a small
+sketch than similar sets can are told apart at once; the whole sets of the others are then compared.
 No link is estimated and no bucket is capped.
 """
 
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodmap.llm.batches import bound_batches
+from moodmap.llm.batches import bound_batches, lists
 from moodmap.llm.components import components
 from moodmap.llm.shingles import mix, shingle_sets
 from moodmap.session import shared_dir
@@ -36,6 +37,8 @@ PART_BYTES = 12 << 20
 BLOCK_SHINGLES = 4_000_000
 #: Shingles that a set is compared with at once.
 COMPARED = 1_000_000
+#: Sets that share a signature are told apart by sketches up to this many; more are all compared whole.
+SKETCHED = 20_000
 #: Up to this many ids (16 bytes each) are sent to every executor to pick texts.
 BROADCAST_IDS = 1_000_000
 
@@ -95,11 +98,21 @@ def set_key(shingles: np.ndarray) -> int:
     return int(mix(mix(shingles ^ np.uint64(0x2545F491)).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(shingles)))[0].astype(np.int64))
 
 
+def sketch(shingles: np.ndarray) -> bytes:
+    """Whether each of some bits, at least two a shingle, is hit by an odd number of shingles.
+
+    Two sets' sketches differ in no more bits than the sets do in shingles.
+    """
+    width = max(64, 1 << (2 * len(shingles) - 1).bit_length())
+    hits = np.bincount((mix(shingles) & np.uint64(width - 1)).astype(np.int64), minlength=width)
+    return np.packbits((hits & 1).astype(np.uint8), bitorder="little").tobytes()
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [(len(s), set_key(s) if len(s) else None) for s in shingle_sets(batch.column("text"))]
-        yield pa.record_batch([batch.column("doc_id"), pa.array([n for n, _ in found], pa.int64()),
-                               pa.array([k for _, k in found], pa.int64())], ["doc_id", "n_shingles", "node"])
+        found = [(len(s), set_key(s), sketch(s)) if len(s) else (0, None, None) for s in shingle_sets(batch.column("text"))]
+        yield pa.record_batch([batch.column("doc_id"), *[pa.array([f[i] for f in found], kind) for i, kind in enumerate(
+            (pa.int64(), pa.int64(), pa.binary()))]], ["doc_id", "n_shingles", "node", "sketch"])
 
 
 def _sign(parts: int):
@@ -160,8 +173,8 @@ def _sign(parts: int):
     return run
 
 
-def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Signatures of this partition that two different sets share, by set.
+def _match(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    """Signatures of this partition that two different sets share, packed by the partition that will gather the set's.
 
     Only the first holder of each signature is remembered, so a very common one takes
     no more memory than a rare one.
@@ -199,14 +212,13 @@ def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return out
 
     def pack(out):
-        signed, node, least = out
-        order = np.lexsort((least, node))
-        signed, node, least = signed[order].astype(np.int64), node[order], least[order]
-        cut = np.flatnonzero(np.r_[True, (node[1:] != node[:-1]) | (least[1:] != least[:-1])]) if len(node) else np.zeros(0, int)
-        return pa.record_batch([
-            pa.array(node[cut]), pa.array(least[cut].astype(np.int32)),
-            pa.ListArray.from_arrays(pa.array(np.r_[cut, len(node)].astype(np.int32)), pa.array(signed))],
-            ["node", "least", "signed"])
+        part = out[1] % parts
+        order = np.argsort(part, kind="stable")
+        edges = np.searchsorted(part[order], np.arange(parts + 1))
+        full = np.flatnonzero(np.diff(edges))
+        return pa.record_batch([pa.array(full.astype(np.int32))] + [
+            pa.array([column[order[edges[p]: edges[p + 1]]].tobytes() for p in full], pa.binary()) for column in out],
+            ["part", "signed", "node", "least"])
 
     held, size = [], 0
     for batch in batches:
@@ -223,6 +235,77 @@ def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pack(match(*map(np.concatenate, zip(*held, strict=True))))
 
 
+def _spare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each set that shares enough signatures, those that suffice to meet every similar set.
+
+    These are all but (least - 1) of them, in one order for all sets.
+    """
+    held = [[np.frombuffer(b"".join(column.to_pylist()), kind) for column, kind in zip(
+        batch.columns[1:], (np.uint64, np.int64, np.int64), strict=True)] for batch in batches]
+    if not held:
+        return
+    signed, node, least = map(np.concatenate, zip(*held, strict=True))
+    order = np.lexsort((signed, least, node))
+    signed, node, least = signed[order], node[order], least[order]
+    other = np.r_[True, (node[1:] != node[:-1]) | (least[1:] != least[:-1])]
+    # copies that several tasks signed share theirs more than once
+    new = other | np.r_[True, signed[1:] != signed[:-1]]
+    signed, node, least, other = signed[new], node[new], least[new], other[new]
+    starts = np.flatnonzero(other)
+    sizes = np.diff(np.r_[starts, len(node)])
+    kept = np.maximum(sizes - least[starts] + 1, 0)
+    some = np.flatnonzero(kept)
+    for few in np.split(some, np.flatnonzero(np.diff(np.cumsum(kept[some]) // FLUSH)) + 1):
+        yield pa.record_batch([pa.array(node[starts[few]]), lists(signed[_runs(starts[few], kept[few])].astype(np.int64), kept[few])],
+                              ["node", "signed"])
+
+
+def _alike(nodes: np.ndarray, sizes: np.ndarray, sketches: list[bytes]) -> np.ndarray:
+    """For each set the first one that sketches connect it to, itself included."""
+    width = min(map(len, sketches)) // 8
+    # a wide sketch folds into a narrower one
+    bits = np.stack([np.bitwise_xor.reduce(np.frombuffer(s, np.uint64).reshape(-1, width)) for s in sketches])
+    root, open_ = nodes.copy(), np.arange(len(nodes))
+    while len(open_):
+        start, open_ = open_[0], open_[1:]
+        queue = [start]
+        while queue and len(open_):
+            at = queue.pop()
+            apart = np.bitwise_count(bits[open_] ^ bits[at]).sum(1, dtype=np.int64)
+            size = sizes[open_]
+            hit = (9 * apart <= size + sizes[at]) & (5 * size >= 4 * sizes[at]) & (4 * size <= 5 * sizes[at])
+            root[open_[hit]] = nodes[start]
+            queue.extend(open_[hit].tolist())
+            open_ = open_[~hit]
+    return root
+
+
+def _tell_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Edges among sets that share a signature and may be similar; rows arrive in order of signatures."""
+
+    def edges(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(held)
+        signed, nodes, sizes = (table.column(name).to_numpy() for name in ("signed", "node", "n_shingles"))
+        sketches = table.column("sketch").to_pylist()
+        cuts = np.r_[0, np.flatnonzero(np.diff(signed)) + 1, len(signed)].tolist()
+        root = np.concatenate([_alike(nodes[a:b], sizes[a:b], sketches[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)])
+        linked = root != nodes
+        return pa.record_batch([pa.array(nodes[linked]), pa.array(root[linked])], ["node", "first"])
+
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        signed = batch.column("signed").to_numpy()
+        last = int(np.searchsorted(signed, signed[-1]))
+        if last or (held and held[-1].column("signed")[-1].as_py() != signed[-1]):
+            yield edges([*held, batch.slice(0, last)])
+            held = []
+        held.append(batch.slice(last))
+    if held:
+        yield edges(held)
+
+
 def _runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The positions of several runs, one after the other."""
     ends = np.cumsum(lengths)
@@ -308,6 +391,20 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([*batch.columns, shingles], [*batch.schema.names, "shingles"]).filter(shingles.is_valid())
 
 
+def _candidates(signed: DataFrame, described: DataFrame, parts: int) -> DataFrame:
+    """Edges that connect all similar sets, and few others, from the signatures by which sets meet."""
+    meeting = signed.select("node", F.explode("signed").alias("signed"))
+    # near copies share many signatures; those with the same holders tell the same
+    holders = (meeting.groupBy("signed").agg(F.min("node").alias("first"), F.max("node").alias("last"), F.count("*").alias("n"),
+                                             F.bit_xor(F.xxhash64("node")).alias("all")).where("first != last")
+               .groupBy("first", "last", "n", "all").agg(F.min("signed").alias("signed")).select("signed", "first", "n").checkpoint())
+    sketches = described.where("node IS NOT NULL").select("node", "n_shingles", "sketch").dropDuplicates(["node"])
+    few = meeting.join(holders.where(F.col("n") <= SKETCHED).select("signed"), "signed").join(sketches, "node")
+    many = meeting.join(holders.where(F.col("n") > SKETCHED), "signed").select("node", "first")
+    return (few.select("signed", "node", "n_shingles", "sketch").repartition(parts, "signed").sortWithinPartitions("signed")
+            .mapInArrow(_tell_apart, "node long, first long").union(many))
+
+
 def similar_groups(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id`` of every row of ``docs`` (``doc_id``, ``text``).
 
@@ -322,20 +419,15 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     shared_dir(spark)
     docs = docs.select("doc_id", "text")
-    described = docs.mapInArrow(_describe, "doc_id long, n_shingles long, node long").checkpoint()
+    described = docs.mapInArrow(_describe, "doc_id long, n_shingles long, node long, sketch binary").checkpoint()
     bytes_ = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), bytes_ // PART_BYTES + 1)
 
-    shared = (docs.mapInArrow(_sign(parts), "part int, signed binary, owner binary, nodes binary, least binary")
-              .repartition(parts, "part").mapInArrow(_match, "node long, least int, signed array<long>"))
-    # of a set's shared signatures all but (least - 1) are enough to meet every similar set
-    signed = (shared.groupBy("node", "least").agg(F.flatten(F.collect_list("signed")).alias("signed"))
-              .where("size(signed) >= least")
-              .select("node", F.expr("slice(sort_array(transform(signed, s -> struct(s < 0 AS none, s))), 1, size(signed) - least + 1).s").alias("signed"))
-              .checkpoint())
-    meeting = signed.select("node", F.explode("signed").alias("signed"))
-    first = meeting.groupBy("signed").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first != last")
-    clusters = components(meeting.join(first, "signed").select("node", "first")).checkpoint()
+    signed = (docs.mapInArrow(_sign(parts), "part int, signed binary, owner binary, nodes binary, least binary")
+              .repartition(parts, "part")
+              .mapInArrow(lambda batches: _match(batches, parts), "part int, signed binary, node binary, least binary")
+              .repartition(parts, "part").mapInArrow(_spare, "node long, signed array<long>").checkpoint())
+    clusters = components(_candidates(signed, described, parts)).checkpoint()
 
     picked = (described.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
               .join(clusters, "node"))

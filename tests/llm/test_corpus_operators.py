@@ -71,6 +71,37 @@ def test_sets_are_compared_only_with_those_they_meet(monkeypatch):
     assert sum(compared) < 10 * sum(map(len, signed))
 
 
+def test_sets_that_only_meet_are_told_apart_before_they_are_compared(spark, monkeypatch):
+    """A chain of texts, each somewhat like the next, is not one candidate group."""
+    rng = random.Random(4)
+    words = [f"w{rng.randrange(10**9)}" for _ in range(2300)]
+    texts = [" ".join(words[i: i + 300]) for i in range(0, 2000, 50)]
+    texts.append(texts[0] + " more")
+    found, connect = [], ngram_join.components
+    monkeypatch.setattr(ngram_join, "components", lambda edges: found.append(connect(edges)) or found[-1])
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.similar_groups(documents(spark, texts)).collect()}
+    assert got == brute_groups(texts)
+    assert found[0].count() == 2
+
+
+def test_many_sets_with_one_signature_are_all_compared(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "SKETCHED", 3)
+    texts = [COPY + f" and {i}" for i in range(6)] + [COPY.replace("word30 ", ""), "one two three"]
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.similar_groups(documents(spark, texts)).collect()}
+    assert got == brute_groups(texts)
+
+
+def test_sketches_differ_in_no_more_bits_than_sets_do_in_shingles():
+    rng = np.random.RandomState(5)
+    for size in (1, 7, 31, 33, 500, 4000):
+        a = rng.randint(0, 2**62, size).astype(np.uint64)
+        b = np.r_[a[size // 10:], rng.randint(0, 2**62, size // 20).astype(np.uint64)]
+        bits = [np.frombuffer(ngram_join.sketch(s), np.uint64) for s in (a, b)]
+        width = min(map(len, bits))
+        a_, b_ = (np.bitwise_xor.reduce(x.reshape(-1, width)) for x in bits)
+        assert np.bitwise_count(a_ ^ b_).sum() <= len(np.setxor1d(a, b))
+
+
 def test_repeated_ids_keep_their_own_texts(spark):
     other = " ".join(f"else{i}" for i in range(60))
     rows = [(5, COPY), (5, other), (5, other), (2, other + " more"), (9, COPY + " more"), (None, COPY), (None, "alone"), (7, None)]
